@@ -208,3 +208,190 @@ def priority_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+# ---------------------------------------------------------------- scored table and views
+
+
+def scored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored cell table (features, components, score, class, boundary) of one run."""
+    from veloplan.plans.demand import build_demand_table
+    from veloplan.session import run_dir
+
+    return build_demand_table(spark, layer_paths(data_dir), run_dir(spark, "demand"))
+
+
+def demand_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.plans.demand import SCORED_COLUMNS
+
+    return scored_cells(spark, data_dir).select(*SCORED_COLUMNS)
+
+
+def demand_map_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.operators.views import demand_map_view as view
+
+    return view(scored_cells(spark, data_dir), layer="demand", priority="high")
+
+
+def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.operators.views import feature_histogram as hist
+
+    return hist(scored_cells(spark, data_dir), "demand_score")
+
+
+def cell_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.operators.views import cell_geojson
+    from veloplan.plans.demand import SCORED_COLUMNS
+
+    return cell_geojson(scored_cells(spark, data_dir).select(*SCORED_COLUMNS))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.models.scale import standardize
+
+    return standardize(scored_cells(spark, data_dir))
+
+
+def kmeans_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.models.kmeans import kmeans_cells as fit
+
+    return fit(standardize_features(spark, data_dir), k=5, seed=42)
+
+
+# ---------------------------------------------------------------- models
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standardize_features(spark, data_dir)
+
+
+def isolation_forest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.models.iforest import isolation_forest_cells as fit
+
+    return fit(_points(spark, data_dir), contamination=0.1, seed=42)
+
+
+def hdbscan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.models.hdbscan import hdbscan_cells as fit
+
+    return fit(_points(spark, data_dir), min_cluster_size=15)
+
+
+def _surrogate(spark: SparkSession, data_dir: str):
+    from veloplan.models.kmeans import kmeans_cells as km_fit
+    from veloplan.models.surrogate import train_surrogate
+
+    points = _points(spark, data_dir)
+    labels = km_fit(points, k=5, seed=42).select("cell_id", "label")
+    return train_surrogate(points, labels)
+
+
+def surrogate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.models.surrogate import fit_summary
+
+    return fit_summary(spark, _surrogate(spark, data_dir))
+
+
+def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.models.surrogate import importance_ranking
+
+    return importance_ranking(spark, _surrogate(spark, data_dir))
+
+
+def decision_rules_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.models.surrogate import decision_rules
+
+    return decision_rules(spark, _surrogate(spark, data_dir))
+
+
+def _training(spark: SparkSession, data_dir: str):
+    from veloplan.plans.training import train_and_compare, write_training
+    from veloplan.session import run_dir
+
+    metrics_df, labels = train_and_compare(_points(spark, data_dir))
+    out = run_dir(spark, "training")
+    write_training(metrics_df, labels, out)
+    return metrics_df, out
+
+
+def model_train_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training(spark, data_dir)[0]
+
+
+def model_labels_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, out = _training(spark, data_dir)
+    return spark.read.parquet(f"{out}/labels").select("model", "cell_id", "label", "score")
+
+
+def model_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.operators.views import metrics_long
+
+    return metrics_long(model_train_compare(spark, data_dir))
+
+
+def kmeans_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.plans.training import kmeans_seed_metrics
+
+    return kmeans_seed_metrics(_points(spark, data_dir))
+
+
+def model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.plans.training import sweep, write_sweep_report
+    from veloplan.session import run_dir
+
+    points = _points(spark, data_dir)
+    table = sweep(points).cache()
+    write_sweep_report(table, points.count(), run_dir(spark, "sweep"))
+    return table
+
+
+def composite_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.operators.ranking import composite_rank as rank
+
+    cols = ["model", "silhouette", "davies_bouldin", "calinski_harabasz", "stability_ari"]
+    return rank(model_sweep(spark, data_dir).select(*cols)).select(
+        *cols, "rank_silhouette", "rank_dbi", "rank_chi", "rank_stability", "composite_rank", "is_best"
+    )
+
+
+def _best_model(spark: SparkSession, data_dir: str, points: DataFrame) -> str | None:
+    from veloplan.plans.training import read_best_model, sweep, write_sweep_report
+    from veloplan.session import run_dir
+
+    out = run_dir(spark, "sweep")
+    write_sweep_report(sweep(points), points.count(), out)
+    return read_best_model(spark, out)[1]
+
+
+def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.plans.recommendations import refit_best
+
+    points = _points(spark, data_dir)
+    return refit_best(points, True, _best_model(spark, data_dir, points))
+
+
+def recommendation_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.plans.recommendations import build_recommendations
+    from veloplan.session import run_dir
+
+    scored = scored_cells(spark, data_dir)
+    points = _points(spark, data_dir)
+    best = _best_model(spark, data_dir, points)
+    return build_recommendations(scored, points, True, best, run_dir(spark, "recommended"))
+
+
+# ---------------------------------------------------------------- counters
+
+
+def counter_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.operators.counters import latest_per_counter
+    from veloplan.sources.counters import read_readings
+
+    return latest_per_counter(read_readings(spark, f"{data_dir}/counter_readings.parquet"))
+
+
+def counter_columns_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.plans.counters import prune_counter_columns
+    from veloplan.session import run_dir
+
+    return prune_counter_columns(spark, f"{data_dir}/counter_readings.parquet", run_dir(spark, "counters"))

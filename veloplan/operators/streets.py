@@ -20,3 +20,12 @@ def undirected_edges(streets: DataFrame) -> DataFrame:
         F.min("length").alias("length"),
         F.bool_and("oneway").alias("oneway"),
     )
+
+
+# Reference SQL (DuckDB) of undirected_edges over the table ``streets``.
+UNDIRECTED_EDGES_SQL = """
+SELECT least(u, v) AS node_a, greatest(u, v) AS node_b, key,
+       count(*) AS n_edges, min(length) AS length, bool_and(oneway) AS oneway
+FROM streets
+GROUP BY 1, 2, 3
+"""
