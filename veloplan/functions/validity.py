@@ -1,232 +1,240 @@
-"""Geometry validity test used by layer normalisation.
+"""Geometry validity as Spark column expressions (no Python in the hot path).
 
 A geometry is valid when
 
 * the nesting is non-empty and every coordinate is finite;
 * a Point has exactly one vertex;
 * every line has at least two distinct vertices;
-* every polygon ring is closed, has at least four vertices (three distinct
-  corners), non-zero area and is simple: two edges meet only when they are
-  neighbours, and then only at their shared vertex;
+* every polygon ring is closed, has at least four vertices after dropping
+  repeated consecutive ones, non-zero area and is simple: two edges meet only
+  when they are neighbours, and then only at their shared vertex;
 * holes lie inside their shell, rings of one polygon do not cross and holes
-  do not nest;
+  do not nest or overlap;
 * the parts of a MultiPolygon have disjoint interiors.
 
-Ring orientation does not matter.  The per-geometry check is a small NumPy
-helper applied through an Arrow-batched pandas UDF; rings in city layers have
-a handful of vertices, so the pairwise edge test is cheap per row.
+Ring orientation does not matter.  The pairwise edge tests are nested
+``exists`` over index sequences; rings in city layers have a handful of
+vertices, so the quadratic test per ring is cheap and stays in the JVM.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from veloplan.functions.geometry import flat_coordinates
+from veloplan.functions.columns import let
+from veloplan.functions.geometry import all_vertices
 
-VALIDITY = T.StructType(
-    [T.StructField("is_valid", T.BooleanType()), T.StructField("reason", T.StringType())]
-)
 
+def _orient(ax, ay, bx, by, cx, cy) -> Column:
+    return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
 
-def _orient(ax, ay, bx, by, cx, cy):
-    """Sign of the turn a -> b -> c, element-wise (-1, 0, 1)."""
-    return np.sign((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
 
-
-def _within_box(ax, ay, bx, by, px, py):
+def _within(ax, ay, bx, by, px, py) -> Column:
     return (
-        (np.minimum(ax, bx) <= px) & (px <= np.maximum(ax, bx))
-        & (np.minimum(ay, by) <= py) & (py <= np.maximum(ay, by))
+        (F.least(ax, bx) <= px) & (px <= F.greatest(ax, bx))
+        & (F.least(ay, by) <= py) & (py <= F.greatest(ay, by))
+    )
+
+
+def _segs(ring: Column) -> Column:
+    m = F.greatest(F.size(ring) - 1, F.lit(0))
+    return F.zip_with(
+        F.slice(ring, 1, m), F.slice(ring, 2, m),
+        lambda a, b: F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")),
     )
 
 
-def _pair_tests(s1: np.ndarray, s2: np.ndarray):
-    """Pairwise ``(touch, cross)`` matrices for segment arrays of shape (m, 4).
-
-    ``touch``: the closed segments share a point.  ``cross``: they cross at a
-    point interior to both or overlap collinearly along a stretch.
-    """
-    a = s1[:, None, :]
-    b = s2[None, :, :]
-    ax, ay, bx, by = a[..., 0], a[..., 1], a[..., 2], a[..., 3]
-    cx, cy, dx, dy = b[..., 0], b[..., 1], b[..., 2], b[..., 3]
-    o1 = _orient(ax, ay, bx, by, cx, cy)
-    o2 = _orient(ax, ay, bx, by, dx, dy)
-    o3 = _orient(cx, cy, dx, dy, ax, ay)
-    o4 = _orient(cx, cy, dx, dy, bx, by)
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-    touch = (
-        proper
-        | ((o1 == 0) & _within_box(ax, ay, bx, by, cx, cy))
-        | ((o2 == 0) & _within_box(ax, ay, bx, by, dx, dy))
-        | ((o3 == 0) & _within_box(cx, cy, dx, dy, ax, ay))
-        | ((o4 == 0) & _within_box(cx, cy, dx, dy, bx, by))
+def _orients(s: Column, t: Column) -> Column:
+    return F.struct(
+        _orient(s["ax"], s["ay"], s["bx"], s["by"], t["ax"], t["ay"]).alias("o1"),
+        _orient(s["ax"], s["ay"], s["bx"], s["by"], t["bx"], t["by"]).alias("o2"),
+        _orient(t["ax"], t["ay"], t["bx"], t["by"], s["ax"], s["ay"]).alias("o3"),
+        _orient(t["ax"], t["ay"], t["bx"], t["by"], s["bx"], s["by"]).alias("o4"),
     )
-    collinear = (o1 == 0) & (o2 == 0)
-    use_x = ax != bx
-    lo1 = np.where(use_x, np.minimum(ax, bx), np.minimum(ay, by))
-    hi1 = np.where(use_x, np.maximum(ax, bx), np.maximum(ay, by))
-    lo2 = np.where(use_x, np.minimum(cx, dx), np.minimum(cy, dy))
-    hi2 = np.where(use_x, np.maximum(cx, dx), np.maximum(cy, dy))
-    overlap = collinear & (np.minimum(hi1, hi2) - np.maximum(lo1, lo2) > 0)
-    return touch, proper | overlap
-
-
-def _segments(ring: np.ndarray) -> np.ndarray:
-    return np.hstack([ring[:-1], ring[1:]])
-
-
-def _dedupe(ring: np.ndarray) -> np.ndarray:
-    keep = np.ones(len(ring), dtype=bool)
-    keep[1:] = np.any(ring[1:] != ring[:-1], axis=1)
-    return ring[keep]
-
-
-def _points_in_ring(pts: np.ndarray, ring: np.ndarray) -> np.ndarray:
-    """Per point: 1 strictly inside, 0 on the boundary, -1 outside (even-odd rule)."""
-    px, py = pts[:, 0][:, None], pts[:, 1][:, None]
-    ax, ay = ring[:-1, 0][None, :], ring[:-1, 1][None, :]
-    bx, by = ring[1:, 0][None, :], ring[1:, 1][None, :]
-    on = ((_orient(ax, ay, bx, by, px, py) == 0) & _within_box(ax, ay, bx, by, px, py)).any(axis=1)
-    straddle = (ay > py) != (by > py)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xi = ax + (py - ay) * (bx - ax) / (by - ay)
-    crossings = (straddle & (px < xi)).sum(axis=1)
-    return np.where(on, 0, np.where(crossings % 2 == 1, 1, -1))
-
-
-def _ring_problem(ring: np.ndarray) -> str | None:
-    if len(ring) == 0 or np.any(ring[0] != ring[-1]):
-        return "ring not closed"
-    r = _dedupe(ring)
-    if len(r) < 4:
-        return "ring has fewer than four vertices"
-    x, y = r[:, 0] - r[0, 0], r[:, 1] - r[0, 1]
-    if float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1])) == 0.0:
-        return "ring has zero area"
-    seg = _segments(r)
-    m = len(seg)
-    touch, _ = _pair_tests(seg, seg)
-    i, j = np.triu_indices(m, k=1)
-    adjacent = (j == i + 1) | ((i == 0) & (j == m - 1))
-    if np.any(touch[i, j] & ~adjacent):
-        return "ring self-intersects"
-    # neighbours share one vertex and must not fold back onto each other
-    prev = r[:-1][np.r_[m - 1, 0:m - 1]]
-    cur = r[:-1]
-    nxt = r[1:]
-    turn = _orient(prev[:, 0], prev[:, 1], cur[:, 0], cur[:, 1], nxt[:, 0], nxt[:, 1])
-    back = ((prev - cur) * (nxt - cur)).sum(axis=1) > 0
-    if np.any((turn == 0) & back):
-        return "ring folds back on itself"
-    return None
-
-
-def _rings_cross(r1: np.ndarray, r2: np.ndarray) -> bool:
-    _, cross = _pair_tests(_segments(r1), _segments(r2))
-    return bool(cross.any())
-
-
-def _inside_polygon(pts: np.ndarray, rings: list[np.ndarray]) -> np.ndarray:
-    """Per point: strictly inside the shell and outside every hole."""
-    ok = _points_in_ring(pts, rings[0]) == 1
-    for h in rings[1:]:
-        ok &= _points_in_ring(pts, h) == -1
-    return ok
-
-
-def _probe_points(ring: np.ndarray) -> np.ndarray:
-    return np.vstack([ring[:-1], (ring[:-1] + ring[1:]) / 2.0])
-
-
-def check_geometry(gtype, xs, ys, ring_sizes, part_rings) -> tuple[bool, str | None]:
-    """Validity of one geometry in flat layout; returns ``(is_valid, reason)``."""
-    if gtype is None:
-        return False, "missing type"
-    xs = np.asarray(xs, dtype=float)
-    ys = np.asarray(ys, dtype=float)
-    ring_sizes = [int(s) for s in ring_sizes]
-    part_rings = [int(s) for s in part_rings]
-    if len(part_rings) == 0 or any(n == 0 for n in part_rings) or any(s == 0 for s in ring_sizes):
-        return False, "empty geometry"
-    if not (np.all(np.isfinite(xs)) and np.all(np.isfinite(ys))):
-        return False, "non-finite coordinate"
-    coords = np.column_stack([xs, ys])
-    rings, pos = [], 0
-    for s in ring_sizes:
-        rings.append(coords[pos:pos + s])
-        pos += s
-    parts, k = [], 0
-    for n in part_rings:
-        parts.append(rings[k:k + n])
-        k += n
-
-    if gtype == "Point":
-        if len(coords) != 1:
-            return False, "point must have one vertex"
-        return True, None
-    if gtype in ("LineString", "MultiLineString"):
-        if gtype == "LineString" and len(rings) != 1:
-            return False, "LineString with several lines"
-        for line in rings:
-            if len(_dedupe(line)) < 2:
-                return False, "line has fewer than two distinct vertices"
-        return True, None
-    if gtype not in ("Polygon", "MultiPolygon"):
-        return False, f"unknown geometry type {gtype}"
-    if gtype == "Polygon" and len(parts) != 1:
-        return False, "Polygon with several parts"
-    for part in parts:
-        for ring in part:
-            problem = _ring_problem(ring)
-            if problem:
-                return False, problem
-        shell = part[0]
-        for h, hole in enumerate(part[1:], start=1):
-            if _rings_cross(shell, hole):
-                return False, "hole crosses shell"
-            if np.any(_points_in_ring(hole[:-1], shell) == -1):
-                return False, "hole outside shell"
-            for other in part[h + 1:]:
-                if _rings_cross(hole, other):
-                    return False, "holes cross"
-                if np.any(_points_in_ring(_probe_points(hole), other) == 1) or np.any(
-                    _points_in_ring(_probe_points(other), hole) == 1
-                ):
-                    return False, "nested or overlapping holes"
-    for i in range(len(parts)):
-        for j in range(i + 1, len(parts)):
-            a, b = parts[i], parts[j]
-            if _rings_cross(a[0], b[0]):
-                return False, "parts overlap"
-            if np.any(_inside_polygon(_probe_points(a[0]), b)) or np.any(_inside_polygon(_probe_points(b[0]), a)):
-                return False, "parts overlap"
-            if np.array_equal(np.unique(a[0], axis=0), np.unique(b[0], axis=0)):
-                return False, "parts overlap"
-    return True, None
-
-
-@F.pandas_udf(VALIDITY)
-def _validity_udf(gtype: pd.Series, xs: pd.Series, ys: pd.Series, ring_sizes: pd.Series,
-                  part_rings: pd.Series) -> pd.DataFrame:
-    out = [
-        check_geometry(t, x, y, r, p)
-        for t, x, y, r, p in zip(gtype, xs, ys, ring_sizes, part_rings)
-    ]
-    return pd.DataFrame(out, columns=["is_valid", "reason"])
+
+
+def _touch(s: Column, t: Column) -> Column:
+    """Closed segments share at least one point."""
+    def body(o):
+        return (
+            ((o["o1"] * o["o2"] < 0) & (o["o3"] * o["o4"] < 0))
+            | ((o["o1"] == 0) & _within(s["ax"], s["ay"], s["bx"], s["by"], t["ax"], t["ay"]))
+            | ((o["o2"] == 0) & _within(s["ax"], s["ay"], s["bx"], s["by"], t["bx"], t["by"]))
+            | ((o["o3"] == 0) & _within(t["ax"], t["ay"], t["bx"], t["by"], s["ax"], s["ay"]))
+            | ((o["o4"] == 0) & _within(t["ax"], t["ay"], t["bx"], t["by"], s["bx"], s["by"]))
+        )
+
+    return let(_orients(s, t), body)
+
+
+def _cross(s: Column, t: Column) -> Column:
+    """Segments cross at a point interior to both, or overlap collinearly along a stretch."""
+    def body(o):
+        use_x = s["ax"] != s["bx"]
+        lo1 = F.when(use_x, F.least(s["ax"], s["bx"])).otherwise(F.least(s["ay"], s["by"]))
+        hi1 = F.when(use_x, F.greatest(s["ax"], s["bx"])).otherwise(F.greatest(s["ay"], s["by"]))
+        lo2 = F.when(use_x, F.least(t["ax"], t["bx"])).otherwise(F.least(t["ay"], t["by"]))
+        hi2 = F.when(use_x, F.greatest(t["ax"], t["bx"])).otherwise(F.greatest(t["ay"], t["by"]))
+        overlap = (o["o1"] == 0) & (o["o2"] == 0) & (F.least(hi1, hi2) - F.greatest(lo1, lo2) > 0)
+        return ((o["o1"] * o["o2"] < 0) & (o["o3"] * o["o4"] < 0)) | overlap
+
+    return let(_orients(s, t), body)
+
+
+def _pairs_exist(n: Column, pred) -> Column:
+    """exists i < j < n with pred(i, j)."""
+    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+    return (n > 1) & F.exists(idx, lambda i: F.exists(F.filter(idx, lambda j: j > i), lambda j: pred(i, j)))
+
+
+def _dedupe(ring: Column) -> Column:
+    return F.filter(ring, lambda v, i: (i == 0) | (v != F.get(ring, i - 1)))
+
+
+def _area2(ring: Column) -> Column:
+    def body(o):
+        return F.aggregate(
+            _segs(ring), F.lit(0.0),
+            lambda acc, s: acc + (s["ax"] - o["x"]) * (s["by"] - o["y"]) - (s["bx"] - o["x"]) * (s["ay"] - o["y"]),
+        )
+
+    return let(F.get(ring, 0), body)
+
+
+def _simple(ring: Column) -> Column:
+    """No two edges meet except neighbours, which meet only at their shared vertex."""
+    def body(segs):
+        m = F.size(segs)
+
+        def bad(i, j):
+            si, sj = F.get(segs, i), F.get(segs, j)
+            fold_next = (
+                (_orient(si["ax"], si["ay"], si["bx"], si["by"], sj["bx"], sj["by"]) == 0)
+                & ((si["ax"] - si["bx"]) * (sj["bx"] - si["bx"]) + (si["ay"] - si["by"]) * (sj["by"] - si["by"]) > 0)
+            )
+            fold_wrap = (
+                (_orient(si["bx"], si["by"], si["ax"], si["ay"], sj["ax"], sj["ay"]) == 0)
+                & ((si["bx"] - si["ax"]) * (sj["ax"] - si["ax"]) + (si["by"] - si["ay"]) * (sj["ay"] - si["ay"]) > 0)
+            )
+            return (
+                F.when(j == i + 1, fold_next)
+                .when((i == 0) & (j == m - 1), fold_wrap)
+                .otherwise(_touch(si, sj))
+            )
+
+        return ~_pairs_exist(m, bad)
+
+    return let(_segs(ring), body)
+
+
+def ring_problem(ring: Column) -> Column:
+    """Null when the ring is a valid polygon ring, else the reason."""
+    closed = F.get(ring, 0) == F.get(ring, F.size(ring) - 1)
+
+    def body(d):
+        return (
+            F.when(F.size(d) < 4, F.lit("ring has fewer than four vertices"))
+            .when(_area2(d) == 0.0, F.lit("ring has zero area"))
+            .when(~_simple(d), F.lit("ring self-intersects"))
+        )
+
+    return F.when(~F.coalesce(closed, F.lit(False)), F.lit("ring not closed")).otherwise(let(_dedupe(ring), body))
+
+
+def point_in_ring(px: Column, py: Column, ring: Column) -> Column:
+    """1 strictly inside, 0 on the boundary, -1 outside (even-odd rule)."""
+    def body(segs):
+        on = F.exists(segs, lambda s: (_orient(s["ax"], s["ay"], s["bx"], s["by"], px, py) == 0)
+                      & _within(s["ax"], s["ay"], s["bx"], s["by"], px, py))
+        odd = F.aggregate(
+            segs, F.lit(False),
+            lambda acc, s: acc != (((s["ay"] > py) != (s["by"] > py))
+                                   & (px < s["ax"] + F.try_divide((py - s["ay"]) * (s["bx"] - s["ax"]),
+                                                                  s["by"] - s["ay"]))),
+        )
+        return F.when(on, F.lit(0)).when(odd, F.lit(1)).otherwise(F.lit(-1))
+
+    return let(_segs(ring), body)
+
+
+def _rings_cross(r1: Column, r2: Column) -> Column:
+    return let(_segs(r2), lambda s2: F.exists(_segs(r1), lambda s: F.exists(s2, lambda t: _cross(s, t))))
+
+
+def _probes(ring: Column) -> Column:
+    """Vertices (without the closing repeat) and edge midpoints."""
+    mids = F.transform(_segs(ring), lambda s: F.struct(((s["ax"] + s["bx"]) / 2.0).alias("x"),
+                                                       ((s["ay"] + s["by"]) / 2.0).alias("y")))
+    return F.concat(F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(0))), mids)
+
+
+def _inside_polygon(p: Column, part: Column) -> Column:
+    holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
+    return (point_in_ring(p["x"], p["y"], F.get(part, 0)) == 1) & F.forall(
+        holes, lambda h: point_in_ring(p["x"], p["y"], h) == -1
+    )
+
+
+def _part_problem(part: Column) -> Column:
+    shell = F.get(part, 0)
+    holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
+    n_holes = F.size(holes)
+    hole_cross = F.exists(holes, lambda h: _rings_cross(shell, h))
+    hole_out = F.exists(holes, lambda h: F.exists(F.slice(h, 1, F.greatest(F.size(h) - 1, F.lit(0))),
+                                                  lambda v: point_in_ring(v["x"], v["y"], shell) == -1))
+
+    def holes_bad(i, j):
+        hi, hj = F.get(holes, i), F.get(holes, j)
+        return (
+            _rings_cross(hi, hj)
+            | F.exists(_probes(hi), lambda p: point_in_ring(p["x"], p["y"], hj) == 1)
+            | F.exists(_probes(hj), lambda p: point_in_ring(p["x"], p["y"], hi) == 1)
+        )
+
+    return (
+        F.when(hole_cross, F.lit("hole crosses shell"))
+        .when(hole_out, F.lit("hole outside shell"))
+        .when(_pairs_exist(n_holes, holes_bad), F.lit("nested or overlapping holes"))
+    )
+
+
+def _parts_overlap(polys: Column) -> Column:
+    def bad(i, j):
+        a, b = F.get(polys, i), F.get(polys, j)
+        return (
+            _rings_cross(F.get(a, 0), F.get(b, 0))
+            | F.exists(_probes(F.get(a, 0)), lambda p: _inside_polygon(p, b))
+            | F.exists(_probes(F.get(b, 0)), lambda p: _inside_polygon(p, a))
+        )
+
+    return _pairs_exist(F.size(polys), bad)
 
 
 def validity(geom: Column) -> Column:
-    """``struct(is_valid, reason)`` for a non-null geometry column."""
-    flat = flat_coordinates(geom)
-    return _validity_udf(
-        geom["type"],
-        F.coalesce(flat["xs"], F.array().cast("array<double>")),
-        F.coalesce(flat["ys"], F.array().cast("array<double>")),
-        F.coalesce(flat["ring_sizes"], F.array().cast("array<int>")),
-        F.coalesce(flat["part_rings"], F.array().cast("array<int>")),
+    """``struct(is_valid, reason)`` of a non-null geometry; reason is null when valid."""
+    gtype = geom["type"]
+    polys = geom["polys"]
+    verts = all_vertices(geom)
+    lines = F.flatten(polys)
+    empty = (
+        F.coalesce(F.size(polys), F.lit(0)) == 0
+    ) | F.exists(polys, lambda p: F.size(p) == 0) | F.exists(lines, lambda r: F.size(r) == 0)
+    finite = F.forall(verts, lambda v: ((v["x"] - v["x"]) == 0.0) & ((v["y"] - v["y"]) == 0.0))
+    ring_reason = F.try_element_at(F.filter(F.transform(lines, ring_problem), lambda r: r.isNotNull()), F.lit(1))
+    part_reason = F.try_element_at(F.filter(F.transform(polys, _part_problem), lambda r: r.isNotNull()), F.lit(1))
+    reason = (
+        F.when(gtype.isNull(), F.lit("missing type"))
+        .when(empty, F.lit("empty geometry"))
+        .when(~finite, F.lit("non-finite coordinate"))
+        .when(gtype == "Point", F.when(F.size(verts) != 1, F.lit("point must have one vertex")))
+        .when((gtype == "LineString") & (F.size(lines) != 1), F.lit("LineString with several lines"))
+        .when(gtype.isin("LineString", "MultiLineString"),
+              F.when(F.exists(lines, lambda r: F.size(F.array_distinct(r)) < 2),
+                     F.lit("line has fewer than two distinct vertices")))
+        .when(~gtype.isin("Polygon", "MultiPolygon"), F.concat(F.lit("unknown geometry type "), gtype))
+        .when((gtype == "Polygon") & (F.size(polys) != 1), F.lit("Polygon with several parts"))
+        .otherwise(F.coalesce(ring_reason, part_reason,
+                              F.when(_parts_overlap(polys), F.lit("parts overlap"))))
     )
+    return let(reason, lambda r: F.struct(r.isNull().alias("is_valid"), r.alias("reason")))

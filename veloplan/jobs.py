@@ -35,8 +35,20 @@ def normalised_layers(spark: SparkSession, data_dir: str, names=LAYER_NAMES, kee
     return {n: norm_ops.normalize_layer(raw[n], n, keep_attributes) for n in names}
 
 
+def prepared_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Normalised layers written once to a run folder and read back.
+
+    Validity and reprojection then run once per job, however many passes
+    (extent, grid, per-layer aggregation) read the layers afterwards.
+    """
+    from veloplan.plans.demand import write_normalised_layers
+    from veloplan.session import run_dir
+
+    return write_normalised_layers(spark, layer_paths(data_dir), run_dir(spark, "layers"))
+
+
 def _grid_and_layers(spark: SparkSession, data_dir: str, grid: HexGrid = RES9):
-    layers = normalised_layers(spark, data_dir, keep_attributes=True)
+    layers = prepared_layers(spark, data_dir)
     cells = grid_ops.grid_cover(spark, layers, grid)
     return cells, layers
 
@@ -115,11 +127,11 @@ def street_edges_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_extent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extent_ops.layer_extent(spark, normalised_layers(spark, data_dir))
+    return extent_ops.layer_extent(spark, prepared_layers(spark, data_dir))
 
 
 def grid_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid_ops.grid_cover(spark, normalised_layers(spark, data_dir), RES9)
+    return grid_ops.grid_cover(spark, prepared_layers(spark, data_dir), RES9)
 
 
 def grid_cover_polygonal(spark: SparkSession, data_dir: str) -> DataFrame:
