@@ -4,15 +4,15 @@ from veloplan.sources.layers import LAYERS
 
 
 def pt(x, y):
-    return {"type": "Point", "polys": [[[{"x": x, "y": y}]]]}
+    return {"type": "Point", "polys": [[[{"x": float(x), "y": float(y)}]]]}
 
 
 def line(*coords):
-    return {"type": "LineString", "polys": [[[{"x": x, "y": y} for x, y in coords]]]}
+    return {"type": "LineString", "polys": [[[{"x": float(x), "y": float(y)} for x, y in coords]]]}
 
 
 def ring(*coords):
-    return [{"x": x, "y": y} for x, y in coords]
+    return [{"x": float(x), "y": float(y)} for x, y in coords]
 
 
 def poly(*rings):

@@ -51,9 +51,7 @@ def test_feature_table_counts_and_zero_fill(spark):
         {"osm_id": 2, "element_type": "way", "building": "yes",
          "geom": poly(square(CX + S * math.sqrt(3) / 2 - 5, CY - 5, 10))},
     ]))
-    empty = {n: layer(spark, n, []) for n in ("bike_infrastructure", "cycling_paths", "noise_zones", "greenery",
-                                                "streets")}
-    layers = {"bike_racks": racks, "buildings": buildings, **empty}
+    layers = {"bike_racks": racks, "buildings": buildings}
     norm = {n: normalize_layer(df, n, keep_attributes=True) for n, df in layers.items()}
     table = {r["cell_id"]: r for r in fo.feature_table(cells, norm, G).collect()}
     assert len(table) == 7

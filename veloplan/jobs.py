@@ -57,17 +57,24 @@ def _grid_and_layers(spark: SparkSession, data_dir: str, grid: HexGrid = RES9):
 
 
 def layer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All normalised rows of the seven layers in one table."""
-    return norm_ops.union_normalised(normalised_layers(spark, data_dir))
+    """All normalised rows of the seven layers in one table (each layer written once)."""
+    return norm_ops.union_normalised(prepared_layers(spark, data_dir))
 
 
 def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity flag and reason of every row with a geometry, layer by layer."""
+    from veloplan.session import run_dir
+
     raw = raw_layers(spark, data_dir)
-    parts = [norm_ops.validity_flags(raw[n], n) for n in LAYER_NAMES]
-    out = parts[0]
+    out = run_dir(spark, "validity")
+    parts = []
+    for n in LAYER_NAMES:
+        norm_ops.validity_flags(raw[n], n).write.mode("overwrite").parquet(f"{out}/{n}")
+        parts.append(spark.read.parquet(f"{out}/{n}"))
+    result = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        result = result.unionByName(p)
+    return result
 
 
 def layer_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +103,7 @@ def reproject_to_plane(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("cycling_paths", "streets", "noise_zones", "greenery", "buildings")
-    layers = normalised_layers(spark, data_dir, names)
+    layers = prepared_layers(spark, data_dir)
     parts = []
     for n in names:
         m = measures(F.col("geom"))
@@ -135,7 +142,7 @@ def grid_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_cover_polygonal(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = normalised_layers(spark, data_dir, POLYGON_LAYERS)
+    layers = prepared_layers(spark, data_dir)
     return grid_ops.polygonal_cover(layers, POLYGON_LAYERS, RES9).select("cell_id", "q", "r")
 
 

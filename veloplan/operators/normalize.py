@@ -75,14 +75,17 @@ def union_normalised(normalised: dict[str, DataFrame]) -> DataFrame:
 def drop_summary(layers: dict[str, DataFrame]) -> DataFrame:
     """Per layer: rows read, dropped for missing / invalid geometry, kept, CRS defaulted.
 
-    One aggregation pass per layer; the per-layer one-row results are unioned.
+    One aggregation job per layer (each job carries only its own layer's
+    validity expression); the seven one-row results form the summary.
     """
-    parts = []
+    rows = []
+    spark = None
     for name, df in layers.items():
+        spark = df.sparkSession
         spec = LAYERS[name]
         crs_null = F.col("crs_epsg").isNull() if spec.has_crs_column else F.lit(False)
         ok = F.when(F.col("geom").isNotNull(), validity(F.col("geom"))["is_valid"])
-        part = (
+        r = (
             df.select(F.col("geom").isNull().alias("null_geom"), ok.alias("ok"), crs_null.alias("crs_null"))
             .agg(
                 F.count(F.lit(1)).alias("rows_in"),
@@ -90,14 +93,10 @@ def drop_summary(layers: dict[str, DataFrame]) -> DataFrame:
                 F.count_if(~F.col("null_geom") & ~F.col("ok")).alias("invalid_geom"),
                 F.count_if(F.col("crs_null")).alias("default_crs"),
             )
-            .select(
-                F.lit(name).alias("layer"),
-                "rows_in",
-                "null_geom",
-                "invalid_geom",
-                "default_crs",
-                (F.col("rows_in") - F.col("null_geom") - F.col("invalid_geom")).alias("rows_kept"),
-            )
+            .first()
         )
-        parts.append(part)
-    return reduce(DataFrame.unionByName, parts)
+        rows.append((name, r["rows_in"], r["null_geom"], r["invalid_geom"], r["default_crs"],
+                     r["rows_in"] - r["null_geom"] - r["invalid_geom"]))
+    return spark.createDataFrame(
+        rows, "layer STRING, rows_in BIGINT, null_geom BIGINT, invalid_geom BIGINT, default_crs BIGINT, rows_kept BIGINT"
+    )

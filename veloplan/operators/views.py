@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from veloplan.functions.hexgrid import HexGrid
 
@@ -114,7 +115,7 @@ def metrics_long(metrics: DataFrame) -> DataFrame:
     return long.withColumn("display", three_decimals(F.col("value")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def three_decimals(values: pd.Series) -> pd.Series:
     """Exactly three decimals, half to even on the stored binary value; 'N/A' for null."""
     return values.map(lambda v: "N/A" if v is None or pd.isna(v) else f"{v:.3f}")

@@ -8,14 +8,15 @@ micro-batch (``foreachBatch``):
 2. drops rows already in the readings table.  Repeated deliveries are exact
    copies, so they share ``fetched_at``; the table is partitioned by fetch
    date and the anti-join reads only the partitions the batch touches;
-3. appends the new rows, and folds them into the per-counter latest table,
-   written as a new version per batch id.
-
-A re-run of a batch after a failure finds its rows already present and
-appends nothing; the latest table of a batch id is derived from the previous
-version, so replays overwrite it with the same content.  The checkpoint
-records which files were consumed, so a restart continues where the last
-run stopped, without loss or repeats.
+3. stores those new rows under the batch id (``<table>_batches/<id>``), then
+   appends them and folds them into the
+   per-counter latest table, written as a new version per batch id.
+
+A replay of a batch after a failure reuses its stored rows: the append adds
+only what is still missing and the latest version of that batch id is
+rebuilt from the same rows and the previous version, so it comes out the
+same.  The checkpoint records which files were consumed, so a restart
+continues where the last run stopped, without loss or repeats.
 """
 
 from __future__ import annotations
@@ -59,32 +60,33 @@ def read_latest(spark: SparkSession, latest_dir: str) -> DataFrame:
     return spark.read.schema(T._parse_datatype_string(LATEST_SCHEMA)).parquet(f"{latest_dir}/v={versions[-1]}")
 
 
+def _new_rows(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
+    """Rows whose reading id is not yet in the readings table (only touched partitions are read)."""
+    if not _table_exists(spark, f"{table_dir}/_SUCCESS"):
+        return rows
+    dates = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+    existing = spark.read.parquet(table_dir).where(F.col(PARTITION).isin(dates)).select("reading_id")
+    return rows.join(existing, "reading_id", "left_anti")
+
+
 def _process_batch(table_dir: str, latest_dir: str | None):
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*READING_COLUMNS).dropDuplicates(["reading_id"]).withColumn(
-            PARTITION, F.to_date("fetched_at")
-        )
-        rows = rows.cache()
-        try:
-            if _table_exists(spark, table_dir):
-                dates = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-                existing = spark.read.parquet(table_dir).where(F.col(PARTITION).isin(dates)).select("reading_id")
-                new = rows.join(existing, "reading_id", "left_anti")
-            else:
-                new = rows
-            new = new.cache()
-            new.write.mode("append").partitionBy(PARTITION).parquet(table_dir)
-            if latest_dir is not None:
-                versions = [v for v in _latest_versions(spark, latest_dir) if v < batch_id]
-                update = latest_per_counter(new)
-                if versions:
-                    prev = spark.read.parquet(f"{latest_dir}/v={versions[-1]}")
-                    update = merge_latest(prev, update)
-                update.write.mode("overwrite").parquet(f"{latest_dir}/v={batch_id}")
-            new.unpersist()
-        finally:
-            rows.unpersist()
+        stage = f"{table_dir}_batches/{batch_id}"
+        if not _table_exists(spark, f"{stage}/_SUCCESS"):
+            rows = batch.select(*READING_COLUMNS).dropDuplicates(["reading_id"]).withColumn(
+                PARTITION, F.to_date("fetched_at")
+            )
+            _new_rows(spark, rows, table_dir).write.mode("overwrite").parquet(stage)
+        new = spark.read.parquet(stage)
+        # a replay after a partial run appends only what is still missing
+        _new_rows(spark, new, table_dir).write.mode("append").partitionBy(PARTITION).parquet(table_dir)
+        if latest_dir is not None:
+            versions = [v for v in _latest_versions(spark, latest_dir) if v < batch_id]
+            update = latest_per_counter(new.drop(PARTITION))
+            if versions:
+                update = merge_latest(spark.read.parquet(f"{latest_dir}/v={versions[-1]}"), update)
+            update.write.mode("overwrite").parquet(f"{latest_dir}/v={batch_id}")
 
     return fn
 
@@ -111,6 +113,6 @@ def ingest_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
 
 
 def read_readings_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    if not _table_exists(spark, table_dir):
+    if not _table_exists(spark, f"{table_dir}/_SUCCESS"):
         return spark.createDataFrame([], T.StructType([f for f in READINGS_SCHEMA.fields if f.name != "remarks"]))
     return spark.read.parquet(table_dir).select(*READING_COLUMNS)
