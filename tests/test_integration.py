@@ -17,3 +17,12 @@ def test_feature_table_one_row_per_cell(spark, tiny_dir):
         assert all(v is not None for v in r)
     racks = jobs.normalised_layers(spark, tiny_dir, ("bike_racks",))["bike_racks"].count()
     assert table.groupBy().sum("bike_racks_count").first()[0] <= racks
+
+
+def test_drop_summary_both_ways_agree(spark, tiny_dir):
+    from veloplan.operators.normalize import drop_summary
+
+    raw = jobs.raw_layers(spark, tiny_dir)
+    direct = {tuple(r) for r in drop_summary(raw).collect()}
+    from_tables = {tuple(r) for r in drop_summary(raw, jobs.normalised_layers(spark, tiny_dir)).collect()}
+    assert direct == from_tables

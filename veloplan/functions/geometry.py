@@ -48,9 +48,9 @@ def map_vertices(geom: Column, fn) -> Column:
     )
 
 
-def to_2180(geom: Column, epsg: Column) -> Column:
-    """Transform a geometry whose CRS is the integer column ``epsg`` to EPSG:2180."""
-    return map_vertices(geom, lambda v: vertex_to_2180(v, epsg))
+def to_2180(geom: Column, epsg: Column, codes=(2180, 4326, 2178)) -> Column:
+    """Transform a geometry whose CRS is the integer column ``epsg`` (one of ``codes``) to EPSG:2180."""
+    return map_vertices(geom, lambda v: vertex_to_2180(v, epsg, codes))
 
 
 def to_lonlat(geom: Column) -> Column:

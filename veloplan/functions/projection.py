@@ -163,19 +163,23 @@ def to_plane_2180(x, y, epsg: int, m=SPARK_MATH):
     return m.let(inverse(x, y, PLANES[epsg], m), lambda ll: forward(m.fst(ll), m.snd(ll), PLANE_2180, m))
 
 
-def vertex_to_2180(v: Column, epsg: Column) -> Column:
+KNOWN_EPSG = (TARGET_EPSG, LONLAT, 2178)
+
+
+def vertex_to_2180(v: Column, epsg: Column, codes=KNOWN_EPSG) -> Column:
     """Transform one ``struct<x, y>`` vertex column whose CRS is the column ``epsg``.
 
-    The CRS varies per row in merged layers (noise maps), so each known code is
-    a branch of one CASE expression; unknown codes give a null vertex.
+    The CRS varies per row in merged layers (noise maps), so each code in
+    ``codes`` is a branch of one CASE expression; other codes give a null
+    vertex.  Passing only the codes a layer holds keeps the expression small.
     """
     x, y = v["x"], v["y"]
     branches = None
-    for code in (TARGET_EPSG, LONLAT, 2178):
+    for code in [c for c in KNOWN_EPSG if c in codes]:
         p = to_plane_2180(x, y, code)
         cand = F.struct(p["_1"].alias("x"), p["_2"].alias("y"))
         branches = F.when(epsg == code, cand) if branches is None else branches.when(epsg == code, cand)
-    return branches
+    return branches if branches is not None else F.lit(None).cast("struct<x:double,y:double>")
 
 
 def vertex_to_lonlat(v: Column) -> Column:

@@ -211,8 +211,13 @@ def _parts_overlap(polys: Column) -> Column:
     return _pairs_exist(F.size(polys), bad)
 
 
-def validity(geom: Column) -> Column:
-    """``struct(is_valid, reason)`` of a non-null geometry; reason is null when valid."""
+def validity(geom: Column, kinds: tuple[str, ...] = ("point", "line", "polygon")) -> Column:
+    """``struct(is_valid, reason)`` of a non-null geometry; reason is null when valid.
+
+    ``kinds`` lists the geometry kinds present in the layer (see
+    ``layer_profile``); the tests of absent kinds are left out of the
+    expression, which keeps per-layer plans small.
+    """
     gtype = geom["type"]
     polys = geom["polys"]
     verts = all_vertices(geom)
@@ -221,20 +226,28 @@ def validity(geom: Column) -> Column:
         F.coalesce(F.size(polys), F.lit(0)) == 0
     ) | F.exists(polys, lambda p: F.size(p) == 0) | F.exists(lines, lambda r: F.size(r) == 0)
     finite = F.forall(verts, lambda v: ((v["x"] - v["x"]) == 0.0) & ((v["y"] - v["y"]) == 0.0))
-    ring_reason = F.try_element_at(F.filter(F.transform(lines, ring_problem), lambda r: r.isNotNull()), F.lit(1))
-    part_reason = F.try_element_at(F.filter(F.transform(polys, _part_problem), lambda r: r.isNotNull()), F.lit(1))
     reason = (
         F.when(gtype.isNull(), F.lit("missing type"))
         .when(empty, F.lit("empty geometry"))
         .when(~finite, F.lit("non-finite coordinate"))
-        .when(gtype == "Point", F.when(F.size(verts) != 1, F.lit("point must have one vertex")))
-        .when((gtype == "LineString") & (F.size(lines) != 1), F.lit("LineString with several lines"))
-        .when(gtype.isin("LineString", "MultiLineString"),
-              F.when(F.exists(lines, lambda r: F.size(F.array_distinct(r)) < 2),
-                     F.lit("line has fewer than two distinct vertices")))
-        .when(~gtype.isin("Polygon", "MultiPolygon"), F.concat(F.lit("unknown geometry type "), gtype))
-        .when((gtype == "Polygon") & (F.size(polys) != 1), F.lit("Polygon with several parts"))
-        .otherwise(F.coalesce(ring_reason, part_reason,
-                              F.when(_parts_overlap(polys), F.lit("parts overlap"))))
     )
+    if "point" in kinds:
+        reason = reason.when(gtype == "Point", F.when(F.size(verts) != 1, F.lit("point must have one vertex")))
+    if "line" in kinds:
+        reason = reason.when((gtype == "LineString") & (F.size(lines) != 1), F.lit("LineString with several lines"))
+        reason = reason.when(
+            gtype.isin("LineString", "MultiLineString"),
+            F.when(F.exists(lines, lambda r: F.size(F.array_distinct(r)) < 2),
+                   F.lit("line has fewer than two distinct vertices")),
+        )
+    if "polygon" in kinds:
+        ring_reason = F.try_element_at(F.filter(F.transform(lines, ring_problem), lambda r: r.isNotNull()), F.lit(1))
+        part_reason = F.try_element_at(F.filter(F.transform(polys, _part_problem), lambda r: r.isNotNull()),
+                                       F.lit(1))
+        reason = reason.when((gtype == "Polygon") & (F.size(polys) != 1), F.lit("Polygon with several parts"))
+        reason = reason.when(
+            gtype.isin("Polygon", "MultiPolygon"),
+            F.coalesce(ring_reason, part_reason, F.when(_parts_overlap(polys), F.lit("parts overlap"))),
+        )
+    reason = reason.otherwise(F.concat(F.lit("unexpected geometry type "), gtype))
     return let(reason, lambda r: F.struct(r.isNull().alias("is_valid"), r.alias("reason")))

@@ -42,15 +42,29 @@ def prepared_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     (extent, grid, per-layer aggregation) read the layers afterwards.
     """
     from veloplan.plans.demand import write_normalised_layers
-    from veloplan.session import run_dir
+    from veloplan.session import reuse_output, source_fingerprint
 
-    return write_normalised_layers(spark, layer_paths(data_dir), run_dir(spark, "layers"))
+    paths = layer_paths(data_dir)
+    folder = reuse_output(spark, "layers", source_fingerprint(spark, paths.values()),
+                          lambda out: write_normalised_layers(spark, paths, out))
+    return {n: spark.read.parquet(f"{folder}/layers/{n}") for n in LAYER_NAMES}
 
 
-def _grid_and_layers(spark: SparkSession, data_dir: str, grid: HexGrid = RES9):
+def grid_cells(spark: SparkSession, data_dir: str, grid: HexGrid = RES9) -> DataFrame:
+    """Grid cover of the study area, written once per source snapshot and resolution."""
+    from veloplan.session import reuse_output, source_fingerprint
+
     layers = prepared_layers(spark, data_dir)
-    cells = grid_ops.grid_cover(spark, layers, grid)
-    return cells, layers
+    fingerprint = source_fingerprint(spark, layer_paths(data_dir).values())
+    folder = reuse_output(
+        spark, f"grid-r{grid.resolution}", fingerprint,
+        lambda out: grid_ops.grid_cover(spark, layers, grid).write.mode("overwrite").parquet(f"{out}/cells"),
+    )
+    return spark.read.parquet(f"{folder}/cells")
+
+
+def _grid_and_layers(spark: SparkSession, data_dir: str, grid: HexGrid = RES9):
+    return grid_cells(spark, data_dir, grid), prepared_layers(spark, data_dir)
 
 
 # ---------------------------------------------------------------- ingest
@@ -78,7 +92,7 @@ def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return norm_ops.drop_summary(raw_layers(spark, data_dir))
+    return norm_ops.drop_summary(raw_layers(spark, data_dir), prepared_layers(spark, data_dir))
 
 
 def reproject_to_plane(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +152,7 @@ def layer_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid_ops.grid_cover(spark, prepared_layers(spark, data_dir), RES9)
+    return grid_cells(spark, data_dir, RES9)
 
 
 def grid_cover_polygonal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +249,14 @@ def priority_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored cell table (features, components, score, class, boundary) of one run."""
     from veloplan.plans.demand import build_demand_table
-    from veloplan.session import run_dir
+    from veloplan.session import reuse_output, source_fingerprint
 
-    return build_demand_table(spark, layer_paths(data_dir), run_dir(spark, "demand"))
+    paths = layer_paths(data_dir)
+    layers = prepared_layers(spark, data_dir)
+    cells = grid_cells(spark, data_dir, RES9)
+    folder = reuse_output(spark, "demand", source_fingerprint(spark, paths.values()),
+                          lambda out: build_demand_table(spark, paths, out, normalised=layers, cells=cells))
+    return spark.read.parquet(f"{folder}/scored")
 
 
 def demand_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,23 +342,25 @@ def decision_rules_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return decision_rules(spark, _surrogate(spark, data_dir))
 
 
-def _training(spark: SparkSession, data_dir: str):
+def _training(spark: SparkSession, data_dir: str) -> str:
+    """Folder with the training run's metrics, JSON report and labels (once per source snapshot)."""
     from veloplan.plans.training import train_and_compare, write_training
-    from veloplan.session import run_dir
+    from veloplan.session import reuse_output, source_fingerprint
 
-    metrics_df, labels = train_and_compare(_points(spark, data_dir))
-    out = run_dir(spark, "training")
-    write_training(metrics_df, labels, out)
-    return metrics_df, out
+    def build(out: str) -> None:
+        metrics_df, labels = train_and_compare(_points(spark, data_dir))
+        write_training(metrics_df, labels, out)
+        metrics_df.write.mode("overwrite").parquet(f"{out}/metrics")
+
+    return reuse_output(spark, "training", source_fingerprint(spark, layer_paths(data_dir).values()), build)
 
 
 def model_train_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _training(spark, data_dir)[0]
+    return spark.read.parquet(f"{_training(spark, data_dir)}/metrics")
 
 
 def model_labels_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, out = _training(spark, data_dir)
-    return spark.read.parquet(f"{out}/labels").select("model", "cell_id", "label", "score")
+    return spark.read.parquet(f"{_training(spark, data_dir)}/labels").select("model", "cell_id", "label", "score")
 
 
 def model_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,14 +375,21 @@ def kmeans_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans_seed_metrics(_points(spark, data_dir))
 
 
-def model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sweep_folder(spark: SparkSession, data_dir: str) -> str:
+    """Sweep table and JSON report, computed once per session and source snapshot."""
     from veloplan.plans.training import sweep, write_sweep_report
-    from veloplan.session import run_dir
+    from veloplan.session import reuse_output, source_fingerprint
 
-    points = _points(spark, data_dir)
-    table = sweep(points).cache()
-    write_sweep_report(table, points.count(), run_dir(spark, "sweep"))
-    return table
+    def build(out: str) -> None:
+        points = _points(spark, data_dir)
+        sweep(points).write.mode("overwrite").parquet(f"{out}/table")
+        write_sweep_report(spark.read.parquet(f"{out}/table"), points.count(), out)
+
+    return reuse_output(spark, "sweep", source_fingerprint(spark, layer_paths(data_dir).values()), build)
+
+
+def model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{_sweep_folder(spark, data_dir)}/table")
 
 
 def composite_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,12 +402,9 @@ def composite_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best_model(spark: SparkSession, data_dir: str, points: DataFrame) -> str | None:
-    from veloplan.plans.training import read_best_model, sweep, write_sweep_report
-    from veloplan.session import run_dir
+    from veloplan.plans.training import read_best_model
 
-    out = run_dir(spark, "sweep")
-    write_sweep_report(sweep(points), points.count(), out)
-    return read_best_model(spark, out)[1]
+    return read_best_model(spark, _sweep_folder(spark, data_dir))[1]
 
 
 def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:

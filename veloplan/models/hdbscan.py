@@ -11,7 +11,7 @@ The quadratic work is distributed:
    Borůvka rounds: each round one blocked pass finds every component's
    lightest outgoing edge (per-task minima, then a per-component minimum);
    the round's edges (at most one per component, halving every round) are
-   merged with a union-find, and the component labels are checkpointed.
+   merged with a union-find and the new component labels joined back.
 4. The condensed tree and the excess-of-mass selection run over the n - 1
    MST edges in one task (linear in the number of cells); the root is never
    selected.
@@ -128,10 +128,8 @@ def _find(parent: dict, x):
 
 def mst_edges(wp: DataFrame, n_blocks: int) -> list[tuple[float, int, int]]:
     """Borůvka MST over the weighted points' mutual-reachability graph: ``(weight, u, v)``."""
-    from veloplan.session import cut_lineage
-
     spark = wp.sparkSession
-    state = cut_lineage(wp.withColumn("comp", F.col("pid")))
+    state = wp.withColumn("comp", F.col("pid"))
     edges: list[tuple[float, int, int]] = []
     pids = [r["pid"] for r in state.select("pid").collect()]
     parent = {p: p for p in pids}
@@ -151,8 +149,9 @@ def mst_edges(wp: DataFrame, n_blocks: int) -> list[tuple[float, int, int]]:
         if merged == 0:
             break
         n_comp -= merged
+        # ``wp`` is checkpointed, so the state's lineage is one join deep every round
         labels = spark.createDataFrame([(p, _find(parent, p)) for p in pids], "pid BIGINT, comp BIGINT")
-        state = cut_lineage(state.drop("comp").join(labels, "pid"))
+        state = wp.join(labels, "pid")
     return edges
 
 

@@ -19,13 +19,31 @@ from veloplan.sources.layers import LAYERS
 NORMALISED_COLUMNS = ("layer", "feature_key", "geom_type", "n_vertices", "geom")
 
 
+_KIND_OF_TYPE = {"Point": "point", "LineString": "line", "MultiLineString": "line",
+                 "Polygon": "polygon", "MultiPolygon": "polygon"}
+
+
+def layer_profile(df: DataFrame, name: str) -> tuple[tuple[int, ...], tuple[str, ...]]:
+    """Distinct CRS codes (null counts as 4326) and geometry kinds of a layer.
+
+    One small aggregation; the reprojection and validity expressions then
+    carry only the branches the layer needs.
+    """
+    spec = LAYERS[name]
+    rows = df.select(spec.epsg().alias("e"), F.col("geom.type").alias("t")).distinct().collect()
+    codes = tuple(sorted({int(r["e"]) for r in rows if r["e"] is not None})) or (spec.default_epsg,)
+    kinds = tuple(sorted({_KIND_OF_TYPE[r["t"]] for r in rows if r["t"] in _KIND_OF_TYPE})) or ("point",)
+    return codes, kinds
+
+
 def validity_flags(df: DataFrame, name: str) -> DataFrame:
     """``layer, feature_key, is_valid, reason`` for every row with a geometry."""
     spec = LAYERS[name]
+    _, kinds = layer_profile(df, name)
     return (
         df.where(F.col("geom").isNotNull())
         .select(F.lit(name).alias("layer"), spec.feature_key().alias("feature_key"),
-                validity(F.col("geom")).alias("v"))
+                validity(F.col("geom"), kinds).alias("v"))
         .select("layer", "feature_key", F.col("v.is_valid").alias("is_valid"), F.col("v.reason").alias("reason"))
     )
 
@@ -39,6 +57,7 @@ def normalize_layer(df: DataFrame, name: str, keep_attributes: bool = False) ->
     """
     spec = LAYERS[name]
     attrs = [c for c in df.columns if c not in ("geom", "crs_epsg")] if keep_attributes else []
+    codes, kinds = layer_profile(df, name)
     checked = (
         df.where(F.col("geom").isNotNull())
         .select(
@@ -46,12 +65,12 @@ def normalize_layer(df: DataFrame, name: str, keep_attributes: bool = False) ->
             spec.feature_key().alias("feature_key"),
             F.col("geom"),
             spec.epsg().alias("_epsg"),
-            validity(F.col("geom"))["is_valid"].alias("_ok"),
+            validity(F.col("geom"), kinds)["is_valid"].alias("_ok"),
             *attrs,
         )
         .where(F.col("_ok"))
     )
-    geom = to_2180(F.col("geom"), F.col("_epsg"))
+    geom = to_2180(F.col("geom"), F.col("_epsg"), codes)
     return checked.select(
         "layer",
         "feature_key",
@@ -72,11 +91,13 @@ def union_normalised(normalised: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def drop_summary(layers: dict[str, DataFrame]) -> DataFrame:
+def drop_summary(layers: dict[str, DataFrame], normalised: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per layer: rows read, dropped for missing / invalid geometry, kept, CRS defaulted.
 
-    One aggregation job per layer (each job carries only its own layer's
-    validity expression); the seven one-row results form the summary.
+    With the layers' normalised tables at hand (``normalised``), the kept rows
+    are their counts and the validity test does not run again; otherwise one
+    aggregation per layer evaluates it.  The seven one-row results form the
+    summary.
     """
     rows = []
     spark = None
@@ -84,19 +105,27 @@ def drop_summary(layers: dict[str, DataFrame]) -> DataFrame:
         spark = df.sparkSession
         spec = LAYERS[name]
         crs_null = F.col("crs_epsg").isNull() if spec.has_crs_column else F.lit(False)
-        ok = F.when(F.col("geom").isNotNull(), validity(F.col("geom"))["is_valid"])
-        r = (
-            df.select(F.col("geom").isNull().alias("null_geom"), ok.alias("ok"), crs_null.alias("crs_null"))
-            .agg(
-                F.count(F.lit(1)).alias("rows_in"),
-                F.count_if(F.col("null_geom")).alias("null_geom"),
-                F.count_if(~F.col("null_geom") & ~F.col("ok")).alias("invalid_geom"),
-                F.count_if(F.col("crs_null")).alias("default_crs"),
+        if normalised is not None:
+            r = df.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("geom").isNull()).alias("null_geom"),
+                       F.count_if(crs_null).alias("default_crs")).first()
+            kept = normalised[name].count()
+            invalid = r["rows_in"] - r["null_geom"] - kept
+        else:
+            _, kinds = layer_profile(df, name)
+            ok = F.when(F.col("geom").isNotNull(), validity(F.col("geom"), kinds)["is_valid"])
+            r = (
+                df.select(F.col("geom").isNull().alias("null_geom"), ok.alias("ok"), crs_null.alias("crs_null"))
+                .agg(
+                    F.count(F.lit(1)).alias("rows_in"),
+                    F.count_if(F.col("null_geom")).alias("null_geom"),
+                    F.count_if(~F.col("null_geom") & ~F.col("ok")).alias("invalid_geom"),
+                    F.count_if(F.col("crs_null")).alias("default_crs"),
+                )
+                .first()
             )
-            .first()
-        )
-        rows.append((name, r["rows_in"], r["null_geom"], r["invalid_geom"], r["default_crs"],
-                     r["rows_in"] - r["null_geom"] - r["invalid_geom"]))
+            invalid = r["invalid_geom"]
+        rows.append((name, r["rows_in"], r["null_geom"], invalid, r["default_crs"],
+                     r["rows_in"] - r["null_geom"] - invalid))
     return spark.createDataFrame(
         rows, "layer STRING, rows_in BIGINT, null_geom BIGINT, invalid_geom BIGINT, default_crs BIGINT, rows_kept BIGINT"
     )

@@ -52,18 +52,25 @@ def axial_of(cell_id_col: str = "cell_id") -> tuple:
     return parts.getItem(1).cast("bigint"), parts.getItem(2).cast("bigint")
 
 
-def score_layers(spark: SparkSession, layers: dict[str, DataFrame], settings: DemandSettings) -> DataFrame:
+def score_layers(spark: SparkSession, layers: dict[str, DataFrame], settings: DemandSettings,
+                 cells: DataFrame | None = None) -> DataFrame:
     grid = HexGrid(settings.resolution)
-    cells = grid_ops.grid_cover(spark, layers, grid)
+    cells = cells if cells is not None else grid_ops.grid_cover(spark, layers, grid)
     features = feature_ops.feature_table(cells, layers, grid, settings.undirected_streets)
     return score_ops.demand_score(features, settings.weights, keep_features=True)
 
 
 def build_demand_table(spark: SparkSession, layer_paths: dict[str, str], out_dir: str,
-                       settings: DemandSettings = DemandSettings()) -> DataFrame:
-    """Run the whole scoring job and return the written scored table."""
-    layers = write_normalised_layers(spark, layer_paths, out_dir)
-    scored = score_layers(spark, layers, settings)
+                       settings: DemandSettings = DemandSettings(),
+                       normalised: dict[str, DataFrame] | None = None,
+                       cells: DataFrame | None = None) -> DataFrame:
+    """Run the whole scoring job and return the written scored table.
+
+    ``normalised`` and ``cells`` may pass layers and a grid already written
+    by an earlier run over the same sources.
+    """
+    layers = normalised if normalised is not None else write_normalised_layers(spark, layer_paths, out_dir)
+    scored = score_layers(spark, layers, settings, cells)
     q, r = axial_of()
     grid = HexGrid(settings.resolution)
     with_boundary = scored.select(*SCORED_COLUMNS, grid.boundary(q, r).alias("boundary"))

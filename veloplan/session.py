@@ -37,3 +37,52 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint (survives executor loss) to keep iterative plans short."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_REUSE: dict[tuple, str] = {}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def source_fingerprint(spark: SparkSession, paths) -> tuple:
+    """(path, total size, latest modification time) of each source; missing ones as None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for path in sorted(paths):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            out.append((path, None, None))
+            continue
+        summary = fs.getContentSummary(p)
+        latest = max(s.getModificationTime() for s in fs.listStatus(p))
+        out.append((path, summary.getLength(), latest))
+    return tuple(out)
+
+
+def reuse_output(spark: SparkSession, name: str, fingerprint: tuple, build) -> str:
+    """Folder of a job output built once per session and source fingerprint.
+
+    ``build(folder)`` writes the output; a later call with the same sources
+    (same paths, sizes and modification times) reuses the folder as long as
+    it still exists.
+    """
+    key = (spark.sparkContext.applicationId, name, fingerprint)
+    folder = _REUSE.get(key)
+    if folder is not None and path_exists(spark, f"{folder}/_DONE"):
+        return folder
+    folder = run_dir(spark, name)
+    build(folder)
+    spark.createDataFrame([("done",)], "status STRING").coalesce(1).write.mode("overwrite").text(f"{folder}/_DONE")
+    _REUSE[key] = folder
+    return folder
+
+
+def forget_outputs() -> None:
+    """Drop the session's record of reusable outputs (the next job recomputes)."""
+    _REUSE.clear()
