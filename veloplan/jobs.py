@@ -41,13 +41,19 @@ def prepared_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     Validity and reprojection then run once per job, however many passes
     (extent, grid, per-layer aggregation) read the layers afterwards.
     """
+    from veloplan.plans.demand import read_normalised
+
+    folder = _layers_folder(spark, data_dir)
+    return {n: read_normalised(spark, f"{folder}/checked/{n}") for n in LAYER_NAMES}
+
+
+def _layers_folder(spark: SparkSession, data_dir: str) -> str:
     from veloplan.plans.demand import write_normalised_layers
     from veloplan.session import reuse_output, source_fingerprint
 
     paths = layer_paths(data_dir)
-    folder = reuse_output(spark, "layers", source_fingerprint(spark, paths.values()),
-                          lambda out: write_normalised_layers(spark, paths, out))
-    return {n: spark.read.parquet(f"{folder}/layers/{n}") for n in LAYER_NAMES}
+    return reuse_output(spark, "layers", source_fingerprint(spark, paths.values()),
+                        lambda out: write_normalised_layers(spark, paths, out))
 
 
 def grid_cells(spark: SparkSession, data_dir: str, grid: HexGrid = RES9) -> DataFrame:
@@ -76,15 +82,10 @@ def layer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geometry_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity flag and reason of every row with a geometry, layer by layer."""
-    from veloplan.session import run_dir
-
-    raw = raw_layers(spark, data_dir)
-    out = run_dir(spark, "validity")
-    parts = []
-    for n in LAYER_NAMES:
-        norm_ops.validity_flags(raw[n], n).write.mode("overwrite").parquet(f"{out}/{n}")
-        parts.append(spark.read.parquet(f"{out}/{n}"))
+    """Validity flag and reason of every row with a geometry (from the checked layer tables)."""
+    folder = _layers_folder(spark, data_dir)
+    parts = [spark.read.parquet(f"{folder}/checked/{n}").select("layer", "feature_key", "is_valid", "reason")
+             for n in LAYER_NAMES]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -370,9 +371,12 @@ def model_metrics_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    from veloplan.plans.training import kmeans_seed_metrics
-
-    return kmeans_seed_metrics(_points(spark, data_dir))
+    """Per k, seed-averaged metrics and stability: the k-means rows of the sweep."""
+    sweep_table = model_sweep(spark, data_dir).where(F.col("model").startswith("KMeans_k"))
+    return sweep_table.select(
+        F.regexp_extract("model", r"^KMeans_k(\d+)$", 1).cast("int").alias("k"),
+        "silhouette", "davies_bouldin", "calinski_harabasz", "stability_ari",
+    )
 
 
 def _sweep_folder(spark: SparkSession, data_dir: str) -> str:

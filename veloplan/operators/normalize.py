@@ -48,6 +48,35 @@ def validity_flags(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def checked_layer(df: DataFrame, name: str) -> DataFrame:
+    """Every row with a geometry: identity, validity flag and reason, geometry in EPSG:2180.
+
+    Written once per layer, it serves both the normalised layer (valid rows)
+    and the validity report, so the validity test runs once per row.
+    """
+    spec = LAYERS[name]
+    attrs = [c for c in df.columns if c not in ("geom", "crs_epsg")]
+    codes, kinds = layer_profile(df, name)
+    base = df.where(F.col("geom").isNotNull()).select(
+        F.lit(name).alias("layer"),
+        spec.feature_key().alias("feature_key"),
+        F.col("geom"),
+        spec.epsg().alias("_epsg"),
+        validity(F.col("geom"), kinds).alias("_v"),
+        *attrs,
+    )
+    return base.select(
+        "layer",
+        "feature_key",
+        F.col("_v.is_valid").alias("is_valid"),
+        F.col("_v.reason").alias("reason"),
+        F.col("geom.type").alias("geom_type"),
+        n_vertices(F.col("geom")).alias("n_vertices"),
+        to_2180(F.col("geom"), F.col("_epsg"), codes).alias("geom"),
+        *attrs,
+    )
+
+
 def normalize_layer(df: DataFrame, name: str, keep_attributes: bool = False) -> DataFrame:
     """Rows with a valid geometry, transformed to EPSG:2180.
 

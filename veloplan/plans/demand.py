@@ -36,16 +36,24 @@ class DemandSettings:
 
 
 def write_normalised_layers(spark: SparkSession, layer_paths: dict[str, str], out_dir: str) -> dict[str, DataFrame]:
-    """Normalise every layer, write it (attributes kept) and read it back."""
+    """Check and reproject every layer once, write it (attributes kept), return the valid rows.
+
+    ``<out_dir>/checked/<layer>`` keeps every row with a geometry and its
+    validity flag and reason; the normalised layer is its valid part.
+    """
     raw = load_layers(spark, layer_paths)
     out = {}
     for name in LAYER_NAMES:
-        path = f"{out_dir}/layers/{name}"
-        norm_ops.normalize_layer(raw[name], name, keep_attributes=True).write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
+        path = f"{out_dir}/checked/{name}"
+        norm_ops.checked_layer(raw[name], name).write.mode("overwrite").parquet(path)
+        out[name] = read_normalised(spark, path)
     return out
 
 
+def read_normalised(spark: SparkSession, checked_path: str) -> DataFrame:
+    return spark.read.parquet(checked_path).where(F.col("is_valid")).drop("is_valid", "reason")
+
+
 def axial_of(cell_id_col: str = "cell_id") -> tuple:
     """(q, r) parsed back from a cell id ``r{res}:{q}:{r}`` - no join with the grid needed."""
     parts = F.split(F.col(cell_id_col), ":")
