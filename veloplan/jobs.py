@@ -443,3 +443,10 @@ def counter_columns_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     from veloplan.session import run_dir
 
     return prune_counter_columns(spark, f"{data_dir}/counter_readings.parquet", run_dir(spark, "counters"))
+
+
+def counter_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    from veloplan.operators.counters import daily_volume
+    from veloplan.sources.counters import read_readings
+
+    return daily_volume(read_readings(spark, f"{data_dir}/counter_readings.parquet"))

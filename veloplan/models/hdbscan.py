@@ -33,8 +33,8 @@ _TINY = 1e-12
 
 
 def _weighted(points: DataFrame) -> DataFrame:
-    g = points.groupBy("features").agg(F.count(F.lit(1)).alias("w"), F.collect_list("cell_id").alias("cells"))
-    return g.withColumn("pid", F.xxhash64("features"))
+    """Distinct vectors with their multiplicity (a count, never a list of the equal cells)."""
+    return points.groupBy("features").agg(F.count(F.lit(1)).alias("w")).withColumn("pid", F.xxhash64("features"))
 
 
 def _pairs(df: DataFrame, n_blocks: int, cols: list[str]) -> DataFrame:
@@ -296,18 +296,19 @@ def hdbscan_cells(points: DataFrame, min_cluster_size: int = 15) -> DataFrame:
     core = core_distances(wp, m, n_blocks)
     wp = cut_lineage(wp.join(core, "pid"))
     edges = mst_edges(wp, n_blocks)
-    rows = wp.select("pid", "w", "core", "cells").collect()
-    # expand weighted points back to cells: copies of a vector join at their core distance
-    index, cells = {}, []
-    copy_edges = []
+    rows = wp.select("pid", "w", "core").collect()
+    # copies of a vector join at their core distance; all copies end with the same label
+    index, first, copy_edges, n = {}, [], [], 0
     for r in rows:
-        first = len(cells)
-        index[r["pid"]] = first
-        for i, c in enumerate(sorted(r["cells"])):
-            cells.append(c)
-            if i > 0:
-                copy_edges.append((float(r["core"]), first, first + i))
+        index[r["pid"]] = n
+        first.append((r["pid"], n))
+        copy_edges.extend((float(r["core"]), n, n + i) for i in range(1, r["w"]))
+        n += r["w"]
     all_edges = copy_edges + [(w, index[u], index[v]) for w, u, v in edges]
-    labels, probs = condensed_labels(len(cells), all_edges, m)
-    out = pd.DataFrame({"cell_id": cells, "label": labels.astype("int32"), "probability": probs})
-    return spark.createDataFrame(out, "cell_id STRING, label INT, probability DOUBLE")
+    labels, probs = condensed_labels(n, all_edges, m)
+    per_vector = spark.createDataFrame(
+        [(pid, int(labels[i]), float(probs[i])) for pid, i in first], "pid BIGINT, label INT, probability DOUBLE"
+    )
+    return points.withColumn("pid", F.xxhash64("features")).join(per_vector, "pid").select(
+        "cell_id", "label", "probability"
+    )

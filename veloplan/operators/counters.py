@@ -55,3 +55,38 @@ SELECT counter_id, counter_name, ts AS latest_ts, value AS latest_value,
        reading_id AS latest_reading_id, n AS n_readings
 FROM r WHERE rn = 1
 """
+
+
+def daily_volume(readings: DataFrame) -> DataFrame:
+    """Bicycles per counter and UTC day from de-duplicated, corrected readings.
+
+    Repeated deliveries collapse by key; a later correction (new reading id,
+    same counter and ts, later fetch) replaces the earlier value.  Null values
+    and sensor faults (-1) are left out.  The per-(counter, ts) step is fine
+    grained and the per-(counter, day) sum aggregates map-side, so the busiest
+    counter does not land in one task.
+    """
+    key = F.struct("fetched_at", "reading_id")
+    latest = readings.groupBy("counter_id", "ts").agg(F.max_by(F.col("value"), key).alias("value"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86400 * 1000000)).cast("int"))
+    return (
+        latest.where(F.col("value") >= 0)
+        .groupBy("counter_id", day.alias("day"))
+        .agg(F.sum("value").alias("bicycles"), F.count(F.lit(1)).alias("n_detections"))
+    )
+
+
+# Reference SQL (DuckDB) of daily_volume over the table ``counter_readings``.
+DAILY_VOLUME_SQL = """
+WITH d AS (
+    SELECT DISTINCT reading_id, counter_id, ts, value, fetched_at FROM counter_readings
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY counter_id, ts ORDER BY fetched_at DESC, reading_id DESC) AS rn
+    FROM d
+)
+SELECT counter_id, CAST(timezone('UTC', ts) AS DATE) AS day, CAST(sum(value) AS BIGINT) AS bicycles,
+       count(*) AS n_detections
+FROM r
+WHERE rn = 1 AND value >= 0
+GROUP BY 1, 2
+"""

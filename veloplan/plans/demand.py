@@ -9,6 +9,7 @@ replacing the previous one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +43,15 @@ def write_normalised_layers(spark: SparkSession, layer_paths: dict[str, str], ou
     validity flag and reason; the normalised layer is its valid part.
     """
     raw = load_layers(spark, layer_paths)
-    out = {}
-    for name in LAYER_NAMES:
+
+    def write(name: str) -> DataFrame:
         path = f"{out_dir}/checked/{name}"
         norm_ops.checked_layer(raw[name], name).write.mode("overwrite").parquet(path)
-        out[name] = read_normalised(spark, path)
-    return out
+        return read_normalised(spark, path)
+
+    # the seven layer jobs are independent; submitted together they share the cluster
+    with ThreadPoolExecutor(max_workers=len(LAYER_NAMES)) as pool:
+        return dict(zip(LAYER_NAMES, pool.map(write, LAYER_NAMES)))
 
 
 def read_normalised(spark: SparkSession, checked_path: str) -> DataFrame:
