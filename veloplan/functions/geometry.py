@@ -30,9 +30,7 @@ GEOMETRY = T.StructType(
         T.StructField("polys", T.ArrayType(T.ArrayType(T.ArrayType(VERTEX)))),
     ]
 )
-LONLAT_VERTEX = T.StructType([T.StructField("lng", T.DoubleType()), T.StructField("lat", T.DoubleType())])
 
-POINT_TYPES = ("Point",)
 LINE_TYPES = ("LineString", "MultiLineString")
 POLYGON_TYPES = ("Polygon", "MultiPolygon")
 

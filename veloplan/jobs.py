@@ -170,7 +170,7 @@ def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_of_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    racks = normalised_layers(spark, data_dir, ("bike_racks",))["bike_racks"]
+    racks = prepared_layers(spark, data_dir)["bike_racks"]
     return feature_ops.point_cell(racks, RES9).withColumnRenamed("feature_key", "feature_id")
 
 
