@@ -114,12 +114,20 @@ def inside_polygon(polys: Column, px: Column, py: Column) -> Column:
     )
 
 
+# Largest bounding-box side (metres, EPSG:2180) of a polygon the cover grids.  Wider
+# boxes only arise from coordinates outside the projection's domain (for example
+# plane metres tagged as lon/lat), which wrap around the globe.
+MAX_POLYGON_SPAN_M = 1_000_000.0
+
+
 def polygonal_cover(normalised: dict[str, DataFrame], names, grid: HexGrid) -> DataFrame:
     """Cells whose lon/lat centre lies inside at least one polygon of the named layers.
 
     Each polygon explodes to the candidate cells of its own bounding box, so
     the work is proportional to polygon area, and the distinct cells are
-    de-duplicated by one aggregation.
+    de-duplicated by one aggregation.  Polygons whose box is not finite or
+    wider than ``MAX_POLYGON_SPAN_M`` lie outside the projection's domain and
+    are not gridded.
     """
     parts = [normalised[n].select("geom") for n in names]
     polys = parts[0]
@@ -130,6 +138,12 @@ def polygonal_cover(normalised: dict[str, DataFrame], names, grid: HexGrid) -> D
     pad = 2.0 * s
     w = s * SQRT3
     with_box = polys.select(to_lonlat(F.col("geom"))["polys"].alias("ll"), b.alias("b"))
+    span_x = F.col("b.xmax") - F.col("b.xmin")
+    span_y = F.col("b.ymax") - F.col("b.ymin")
+    with_box = with_box.where(
+        (span_x <= MAX_POLYGON_SPAN_M) & (span_y <= MAX_POLYGON_SPAN_M)
+        & ~F.isnan(span_x) & ~F.isnan(span_y)
+    )
     rows = with_box.select(
         "ll",
         "b",
