@@ -1,0 +1,19 @@
+"""Written tables that cut lineage between the steps of a corpus job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from veloplan.session import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the session's shared folder and read it back.
+
+    A step that follows survives the loss of any executor and never repeats the
+    work before it.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
