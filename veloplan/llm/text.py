@@ -57,9 +57,9 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text[edges[0] : edges[-1]], edges - edges[0]
 
 
-def word_spans(text: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; no word crosses a row edge."""
-    filled = ~_SPACE[text]
+def word_spans(text: np.ndarray, edges: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word; no word crosses a row edge or a byte that ``gap`` marks."""
+    filled = ~gap[text]
     if not filled.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     cut = np.zeros(len(text) + 1, dtype=bool)
