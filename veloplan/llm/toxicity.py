@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veloplan.llm.text import column_bytes, slices, span_hashes, word_spans
@@ -27,8 +27,10 @@ BEGINNINGS = (4, 6, 40)
 WINDOW = 8
 #: Codes in each dictionary that tell the classes apart, and that both share.
 TELLING, SHARED = 256, 256
-#: Log-likelihood ratio from which a code tells the classes apart.
-LEAST_RATIO = 25.0
+#: A code tells the classes apart from this log-likelihood ratio on, if it is so many times as frequent in its own class.
+LEAST_RATIO, LEAST_TIMES = 25.0, 4
+#: Codes with less than this share of the best code's ratio are left out; they come from near copies of a few texts.
+LEAST_OF_BEST = 0.05
 LEVEL = 3
 
 
@@ -108,19 +110,24 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     toxic_rows, other_rows = sizes[1], sizes[0]
     counts = rows.mapInArrow(_code_counts, "code long, toxic long, n long").groupBy("code").agg(F.sum("toxic").alias("a"), (F.sum("n") - F.sum("toxic")).alias("b")).where("a + b >= 5")
 
-    def entropy(k, n):
+    def entropy(k: Column, n: Column) -> Column:
         return F.when(k > 0, k * F.log(k / n)).otherwise(0) + F.when(k < n, (n - k) * F.log((n - k) / n)).otherwise(0)
 
     a, b = F.col("a"), F.col("b")
     ratio = 2 * (entropy(a, F.lit(toxic_rows)) + entropy(b, F.lit(other_rows)) - entropy(a + b, F.lit(toxic_rows + other_rows)))
-    scored = counts.select("code", F.when(a * other_rows > b * toxic_rows, ratio).otherwise(-ratio).alias("ratio"), F.least(a / toxic_rows, b / other_rows).alias("common")).persist()
+    in_toxic, in_other = a / toxic_rows, b / other_rows
+    side = F.when(in_toxic >= LEAST_TIMES * in_other, 1).when(in_other >= LEAST_TIMES * in_toxic, -1).otherwise(0)
+    scored = counts.select("code", (side * ratio).alias("ratio"), F.least(in_toxic, in_other).alias("common")).persist()
 
-    def best(order, n: int, condition: str = "true") -> list[int]:
-        return [r["code"] for r in scored.where(condition).orderBy(order, "code").limit(n).collect()]
+    def best(value: Column, n: int) -> list[tuple[int, float]]:
+        return [(r["code"], r["value"]) for r in scored.select("code", value.alias("value")).orderBy(F.desc("value"), "code").limit(n).collect()]
 
-    toxic = best(F.desc("ratio"), TELLING, f"ratio >= {LEAST_RATIO}")
-    ordinary = best(F.asc("ratio"), TELLING, f"ratio <= -{LEAST_RATIO}")
-    shared = [c for c in best(F.desc("common"), SHARED) if c not in {*toxic, *ordinary}]
+    def telling(ratio: Column) -> list[int]:
+        ranked = best(ratio, TELLING)
+        return [code for code, value in ranked if value >= max(LEAST_RATIO, LEAST_OF_BEST * ranked[0][1])]
+
+    toxic, ordinary = telling(F.col("ratio")), telling(-F.col("ratio"))
+    shared = [code for code, _ in best(F.col("common"), SHARED) if code not in {*toxic, *ordinary}]
     content = [np.array([*own[::-1], *shared[::-1]], np.int64).tobytes() for own in (toxic, ordinary)]
     measured = rows.mapInArrow(_measured(*content, ["toxic"]), "toxic int, greatest double, mean double, positive double").toPandas()
     scored.unpersist()
