@@ -12,7 +12,7 @@ nothing but unshared n-grams there and never meet another.
 3. Classes with too few shared n-grams to link with anything leave.
 4. Classes that share a prefix n-gram are candidates if their sizes, the
    positions of that n-gram and the spread of their members over hash ranges allow
-   the similarity; each candidate pair is verified once.  Crowds of near copies are
+   the similarity (of two sets, the smaller one needs a shorter prefix); each candidate pair is verified once.  Crowds of near copies are
    joined through hubs first, and only pairs still apart are compared after that.
 """
 
@@ -166,29 +166,27 @@ def _signatures(percent: int) -> Callable:
         members = np.repeat(able, shared)
         able_n, able_shared = n[able], shared[able]
         lists = np.concatenate([[0], np.cumsum(able_shared)])
+        ranges = np.repeat(np.arange(len(able_n)), able_shared) * RANGES + (mix(grams[members].view(np.uint64)) % np.uint64(RANGES)).astype(np.int64)
+        spread = np.bincount(ranges, minlength=len(able_n) * RANGES).astype(np.int32)
         return pa.table(
             [
                 pa.array(keys[edges[:-1]][able]),
                 pa.array(able_n.astype(np.int32)),
                 pa.array((able_shared - least[able] + 1).astype(np.int32)),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(able_n) + 1, dtype=np.int32) * RANGES), pa.array(spread)),
                 pa.ListArray.from_arrays(pa.array(lists.astype(np.int32)), pa.array(grams[members])),
             ],
-            ["class", "n", "prefix", "gram"],
+            ["class", "n", "prefix", "spread", "gram"],
         )
 
     return run
 
 
-def _spread() -> Column:
-    """Members of a set in each hash range."""
-    return F.array(*[F.size(F.filter("gram", lambda g, k=k: F.pmod(F.shiftright(g, 7), F.lit(RANGES)) == k)) for k in range(RANGES)])
-
-
 def _allowed(percent: int) -> Column:
     """Length, position and range filters of a candidate pair x, y that meets at a prefix n-gram."""
     need = F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     length = F.lit(100) * F.least("x.n", "y.n") >= F.lit(percent) * F.greatest("x.n", "y.n")
-    position = F.least("x.at", "y.at") + F.least("x.rest", "y.rest") >= need
+    position = 1 + F.least("x.rest", "y.rest") >= need  # holds at the first n-gram that two similar sets share
     apart = sum((F.abs(F.col("x.spread")[k] - F.col("y.spread")[k]) for k in range(RANGES)), F.lit(0))
     return length & position & (F.col("x.shared") + F.col("y.shared") - apart >= 2 * need)
 
@@ -203,8 +201,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 def _linked_classes(classes: DataFrame, percent: int) -> DataFrame | None:
     """Components (node, root) of the similarity graph of classes, or None if there is no link."""
-    entry = classes.select("class", "n", F.size("gram").alias("shared"), _spread().alias("spread"), F.posexplode(F.slice("gram", F.lit(1), F.col("prefix"))).alias("i", "token"))
-    postings = stored(entry.select("class", "n", "shared", "spread", "token", (F.col("i") + 1).alias("at"), (F.col("shared") - F.col("i") - 1).alias("rest")), "postings")
+    entry = classes.select("class", "n", F.size("gram").alias("shared"), "spread", F.posexplode(F.slice("gram", F.lit(1), F.col("prefix"))).alias("i", "token"))
+    needed = F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))  # overlap with any set that is not smaller
+    postings = stored(entry.select("class", "n", "shared", "spread", "token", (F.col("shared") - F.col("i") - 1).alias("rest"), (F.col("i") <= F.col("shared") - needed).alias("early")), "postings")
     links, tried, parts = None, None, postings.select(F.col("class").alias("node"), F.col("class").alias("root")).limit(0)
     number = classes.count()
     waiting = math.inf
@@ -218,8 +217,9 @@ def _linked_classes(classes: DataFrame, percent: int) -> DataFrame | None:
             return parts if links is not None else None
         if last := left <= PAIRS_PER_CLASS * number or left > 0.7 * waiting:
             near = open_postings.join(tokens.select("token"), "token", "left_semi")
-            pairs = near.alias("x").join(near.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root")) & _allowed(percent))
-            pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+            smaller = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.class") < F.col("y.class")))
+            pairs = near.where("early").alias("x").join(near.alias("y"), (F.col("x.token") == F.col("y.token")) & smaller & (F.col("x.root") != F.col("y.root")) & _allowed(percent))
+            pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
         else:
             votes = open_postings.join(tokens, "token").where("root <> hub.root").groupBy("class", F.col("hub.first").alias("hub")).count()
             pairs = votes.groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
@@ -265,10 +265,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = (
         texts.where(F.col("id").isNotNull()).select("text").mapInArrow(_packets("text", size, buckets, grams.view(np.uint64)), _PACKET)
         .groupBy("bucket").applyInArrow(_shared(buckets, grams, grams_n), _PACKET)
-        .groupBy("bucket").applyInArrow(_signatures(percent), "class long, n int, prefix int, gram array<long>")
+        .groupBy("bucket").applyInArrow(_signatures(percent), "class long, n int, prefix int, spread array<int>, gram array<long>")
     )
     firsts = copies.withColumnRenamed("first", "id")
-    classes = classes.join(firsts, ["class", "n"]).select(F.col("id").alias("class"), "n", "prefix", "gram")
+    classes = classes.join(firsts, ["class", "n"]).select(F.col("id").alias("class"), "n", "prefix", "spread", "gram")
     parts = _linked_classes(stored(classes, "classes"), percent)
     if parts is not None:
         copies = copies.join(parts, F.col("first") == F.col("node"), "left").select("class", "n", F.coalesce("root", "first").alias("first"))
