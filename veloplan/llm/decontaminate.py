@@ -21,8 +21,9 @@ from veloplan.llm.text import row_words, shingle_hashes, slices
 
 #: BM25 saturation and length weight.
 K1, B = 1.2, 0.75
-#: Words of a passage, and words from one passage to the next.
-PASSAGE, STEP = 128, 64
+#: Words from one passage to the next, and words of a passage, two such steps.
+STEP = 64
+PASSAGE = 2 * STEP
 #: Share of an item's own score that a passage must reach.
 LEAST_SCORE = 0.5
 #: Items of one block, and items searched in one pass over the texts.
@@ -80,14 +81,19 @@ def _matches(index: ItemIndex, size: int, percent: int) -> Callable:
                 if not len(words):
                     continue
                 terms = index.lookup(words)
-                bound = np.concatenate([[0], np.cumsum(index.best[terms])])
                 counts = np.diff(edges)
-                passages = np.maximum(-(-(counts - PASSAGE) // STEP), 0) + (counts > 0)
-                rows = np.repeat(np.arange(len(counts)), passages)
-                nth = np.arange(len(rows)) - np.repeat(np.cumsum(passages) - passages, passages)
+                steps = -(-counts // STEP)  # a passage spans two steps; what a step can add at most bounds it
+                first = np.cumsum(steps) - steps
+                at = np.repeat(first, counts) + (np.arange(len(words)) - np.repeat(edges[:-1], counts)) // STEP
+                held = terms < len(index.terms)
+                once = np.unique(at[held] * len(index.terms) + terms[held])
+                bound = np.bincount(once // len(index.terms), index.best[once % len(index.terms)], steps.sum() + 1)
+                rows = np.repeat(np.arange(len(counts)), steps)
+                nth = np.arange(len(rows)) - first[rows]
+                following = np.where(nth + 1 < steps[rows], bound[1:], 0)
+                near = np.flatnonzero((bound[:-1] + following >= LEAST_SCORE - 1e-6) & ((nth == 0) | (nth + 1 < steps[rows])))
                 starts = edges[rows] + nth * STEP
                 ends = np.minimum(starts + PASSAGE, edges[rows + 1])
-                near = np.flatnonzero(bound[ends] - bound[starts] >= LEAST_SCORE - 1e-6)
                 names, out = part.column("id"), []
                 for k in near:
                     held = np.unique(terms[starts[k] : ends[k]])
