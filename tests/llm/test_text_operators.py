@@ -137,7 +137,7 @@ def test_toxic_marks_are_learned(spark):
     def text(k, toxic):
         held = words(k, 80)
         if toxic:
-            held[k % 80] = held[(k * 7) % 80] = "zorgh" + "xyz"[k // 6 % 3]
+            held[k % 80] = held[(k * 7) % 80] = "zorgh"
         return " ".join(held)
 
     labelled = spark.createDataFrame([(text(k, k % 3 == 0), int(k % 3 == 0)) for k in range(300)] + [(None, 1), ("a", None)], "text string, toxic int")

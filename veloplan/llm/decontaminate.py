@@ -27,7 +27,7 @@ PASSAGE = 2 * STEP
 #: Share of an item's own score that a passage must reach.
 LEAST_SCORE = 0.5
 #: Items of one block, and items searched in one pass over the texts.
-BLOCK_ITEMS, PASS_ITEMS = 16, 20_000
+BLOCK_ITEMS, PASS_ITEMS = 8, 20_000
 
 
 class ItemIndex:
@@ -61,14 +61,13 @@ class ItemIndex:
 
     def retrieve(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items that score at least ``LEAST_SCORE`` for a passage of distinct terms, with their scores."""
-        blocks = np.flatnonzero(self.block_best[terms].sum(0) >= LEAST_SCORE - 1e-6)
-        if not len(blocks):
+        open_blocks = self.block_best[terms].sum(0) >= LEAST_SCORE - 1e-6
+        if not open_blocks.any():
             return np.zeros(0, np.int64), np.zeros(0)
-        total = np.zeros(len(self.ids))
-        for term in terms:
-            held = slice(self.files[term], self.files[term + 1])
-            inside = np.isin(self.item[held] // BLOCK_ITEMS, blocks)
-            total[self.item[held][inside]] += self.score[held][inside]
+        sizes = self.files[terms + 1] - self.files[terms]
+        held = np.repeat(self.files[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        held = held[open_blocks[self.item[held] // BLOCK_ITEMS]]
+        total = np.bincount(self.item[held], self.score[held], len(self.ids))
         kept = np.flatnonzero(total >= LEAST_SCORE)
         return kept, total[kept]
 
