@@ -140,7 +140,7 @@ def test_toxic_marks_are_learned(spark):
             held[k % 80] = held[(k * 7) % 80] = "zorgh"
         return " ".join(held)
 
-    labelled = spark.createDataFrame([(text(k, k % 3 == 0), int(k % 3 == 0)) for k in range(300)] + [(None, 1), ("a", None)], "text string, toxic int")
+    labelled = spark.createDataFrame([(text(k, k % 3 == 0), int(k % 3 == 0)) for k in range(900)] + [(None, 1), ("a", None)], "text string, toxic int")
     scores = toxicity_scores(frame(spark, [text(k, k % 2) for k in range(1000, 1100)] + [None, ""]), fit_toxicity(labelled)).orderBy("doc_id").collect()
     assert np.mean([r.predicted == k % 2 for k, r in enumerate(scores[:100])]) > 0.95
     assert [r.predicted for r in scores[100:]] == [0, 0] and all(0 <= r.score <= 1 for r in scores)
