@@ -284,11 +284,16 @@ def _deselect(clusters, selected, cid):
 
 
 def hdbscan_cells(points: DataFrame, min_cluster_size: int = 15) -> DataFrame:
-    """``cell_id, label, probability`` for standardised ``(cell_id, features)``."""
+    """``cell_id, label, probability`` for standardised ``(cell_id, features)``.
+
+    Fewer cells than ``min_cluster_size`` are all noise.
+    """
     from veloplan.session import cut_lineage
 
     spark = points.sparkSession
     m = min_cluster_size
+    if points.count() < m:
+        return points.select("cell_id", F.lit(-1).alias("label"), F.lit(0.0).alias("probability"))
     wp0 = _weighted(points)
     n_distinct = wp0.count()
     n_blocks = max(1, math.ceil(n_distinct / BLOCK_ROWS))

@@ -42,8 +42,11 @@ def _fit_one(vec: DataFrame, k: int, seed: int) -> KMeansFit:
 
 
 def fit_best(points: DataFrame, k: int, seed: int = 42, n_starts: int = N_STARTS, workers: int = 4) -> KMeansFit:
-    """Best of ``n_starts`` seeded fits by training cost (ties: first seed)."""
-    vec = with_vector(points).select("vec").cache()
+    """Best of ``n_starts`` seeded fits by training cost (ties: first seed).
+
+    Rows are dealt and sorted by cell, so a seed gives the same starts in whatever order they come.
+    """
+    vec = with_vector(points.repartition("cell_id").sortWithinPartitions("cell_id")).select("vec").cache()
     try:
         with ThreadPoolExecutor(max_workers=workers) as pool:
             fits = list(pool.map(lambda s: _fit_one(vec, k, s), start_seeds(seed, n_starts)))

@@ -60,7 +60,7 @@ def source_fingerprint(spark: SparkSession, paths) -> tuple:
             out.append((path, None, None))
             continue
         summary = fs.getContentSummary(p)
-        latest = max(s.getModificationTime() for s in fs.listStatus(p))
+        latest = max((s.getModificationTime() for s in fs.listStatus(p)), default=0)
         out.append((path, summary.getLength(), latest))
     return tuple(out)
 
