@@ -2,8 +2,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from veloplan.operators.counters import latest_per_counter
 from veloplan.sources.counters import READINGS_SCHEMA, drop_empty_columns
+from veloplan.streaming import counters as counter_stream
 from veloplan.streaming.counters import ingest_stream, read_latest, read_readings_table
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -63,3 +66,45 @@ def test_stream_dedupes_and_resumes(spark):
     stream_latest = {r["counter_id"]: (r["counter_name"], r["latest_ts"], r["latest_value"], r["latest_reading_id"],
                                        r["n_readings"]) for r in read_latest(spark, latest).collect()}
     assert stream_latest == brute_latest(data)
+
+
+@pytest.mark.parametrize("step", ["store", "append", "latest", "end"])
+def test_batch_cut_off_at_any_step(spark, monkeypatch, step):
+    """A first batch that stops after a step and runs again, without the file system's success markers."""
+    base = tempfile.mkdtemp(prefix="veloplan-stream-")
+    table, latest = os.path.join(base, "tbl"), os.path.join(base, "latest")
+    data = rows()
+    batches = [spark.createDataFrame(part, READINGS_SCHEMA) for part in (data[:25] + data[:5], data[20:])]
+    process = counter_stream._process_batch(table, latest)
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set(setting, "false")
+    try:
+        with monkeypatch.context() as patched:
+            commit, calls = counter_stream._commit, []
+
+            def stop(*_):
+                raise RuntimeError("stopped")
+
+            def cut(session, folder):
+                calls.append(folder)
+                if step == "store" or (step == "latest" and len(calls) == 2):
+                    stop()
+                commit(session, folder)
+
+            patched.setattr(counter_stream, "_commit", cut)
+            if step == "append":
+                patched.setattr(counter_stream, "latest_per_counter", stop)
+            if step == "end":
+                process(batches[0], 0)
+            else:
+                with pytest.raises(RuntimeError, match="stopped"):
+                    process(batches[0], 0)
+        process(batches[0], 0)
+        process(batches[1], 1)
+    finally:
+        conf.unset(setting)
+    assert sorted(r["reading_id"] for r in read_readings_table(spark, table).collect()) == sorted(r[0] for r in data)
+    got = {r["counter_id"]: (r["counter_name"], r["latest_ts"], r["latest_value"], r["latest_reading_id"],
+                             r["n_readings"]) for r in read_latest(spark, latest).collect()}
+    assert got == brute_latest(data)

@@ -38,3 +38,27 @@ def test_polygonal_cover_matches_brute_force(spark):
         if _inside(lng[0], lat[0], list(zip(vx, vy))):
             expected.add(f"r9:{q}:{r}")
     assert expected and got == expected
+
+
+def _cover(spark, *lonlat_rings):
+    rows = [{"feature_id": str(k), "source_file": "a", "noise_source": "road", "geom": poly(ring(*r)), "crs_epsg": 4326}
+            for k, r in enumerate(lonlat_rings)]
+    norm = {"noise_zones": normalize_layer(layer(spark, "noise_zones", rows), "noise_zones")}
+    return {r["cell_id"] for r in go.polygonal_cover(norm, ["noise_zones"], G).collect()}
+
+
+def test_long_strip_keeps_all_cells(spark):
+    corners = [(15.0, 52.0), (23.0, 52.0), (23.0, 52.01), (15.0, 52.01)]
+    expected = {r["cell_id"] for r in go.cells_in_convex(spark, G, corners).collect()}
+    assert len(expected) > 5000 and _cover(spark, [*corners, corners[0]]) == expected
+
+
+def test_polygon_wider_than_a_thousand_kilometres(spark):
+    corners = [(5.0, 50.0), (25.0, 50.0), (25.0, 50.004), (5.0, 50.004)]
+    expected = {r["cell_id"] for r in go.cells_in_convex(spark, G, corners).collect()}
+    assert len(expected) > 3000 and _cover(spark, [*corners, corners[0]]) == expected
+
+
+def test_coordinates_off_the_globe_cover_nothing(spark):
+    # made-up plane metres tagged as lon/lat
+    assert _cover(spark, [(618000, 288000), (618500, 288000), (618500, 288600), (618000, 288000)]) == set()

@@ -30,7 +30,7 @@ def test_no_report_and_missing_features(spark):
     unknown = refit_best(points, True, "Spectral_k3").collect()
     assert {r["model_label"] for r in unknown} == {-999}
     scored = spark.createDataFrame([("a", 0.7), ("b", 0.3)], "cell_id STRING, demand_score DOUBLE")
-    out = {r["cell_id"]: r for r in build_recommendations(scored, points, False, None,
+    out = {r["cell_id"]: r for r in build_recommendations(scored, refit_best(points, False, None),
                                                           os.path.join(tempfile.mkdtemp(), "rec")).collect()}
     assert out["a"]["recommendation_tier"] == "high-priority" and out["b"]["recommendation_tier"] == "watch"
     assert out["a"]["model_name"] == "rule_based" and out["a"]["model_label"] is None

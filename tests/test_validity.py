@@ -1,6 +1,11 @@
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
 from reference_validity import check_geometry
+from veloplan.functions.geometry import GEOMETRY
+from veloplan.functions.validity import validity
 
 
 def flat(polys):
@@ -45,3 +50,55 @@ def test_holes_and_parts():
     assert ok("MultiPolygon", [[SQ], [far]])
     assert not ok("MultiPolygon", [[SQ], [overlapping]])
     assert not ok("MultiPolygon", [[SQ], [SQ]])
+
+
+def _hole(*coords):
+    return [*coords, coords[0]]
+
+
+NOTCHED = [(0, 0), (10, 0), (10, 10), (6, 10), (5, 5), (4, 10), (0, 10), (0, 0)]
+SLANTED = [(0.1, 0.1), (1.3, 0.7), (0.2, 1.9), (0.1, 0.1)]
+CASES = {
+    "square": ("Polygon", [[SQ]], True),
+    "clockwise": ("Polygon", [[SQ[::-1]]], True),
+    "point": ("Point", [[[(1, 2)]]], True),
+    "line": ("LineString", [[[(0, 0), (1, 1)]]], True),
+    "bow-tie": ("Polygon", [[[(0, 0), (4, 4), (4, 0), (0, 4), (0, 0)]]], False),
+    "unclosed": ("Polygon", [[SQ[:-1]]], False),
+    "zero area": ("Polygon", [[[(0, 0), (1, 1), (2, 2), (0, 0)]]], False),
+    "one vertex": ("LineString", [[[(1, 1)]]], False),
+    "one distinct vertex": ("LineString", [[[(1, 1), (1, 1)]]], False),
+    "not a number": ("Point", [[[(math.nan, 1.0)]]], False),
+    "no parts": ("Polygon", [], False),
+    "hole": ("Polygon", [[SQ, _hole((1, 1), (2, 1), (2, 2), (1, 2))]], True),
+    "hole touching the shell at a vertex": ("Polygon", [[SQ, _hole((0, 2), (2, 1), (2, 3))]], True),
+    "hole outside": ("Polygon", [[SQ, _hole((5, 5), (6, 5), (6, 6), (5, 6))]], False),
+    "hole over a notch, vertices on the shell": ("Polygon", [[NOTCHED, _hole((4, 10), (5, 5), (6, 10))]], False),
+    "hole around a notch": ("Polygon", [[NOTCHED, _hole((4, 10), (5, 2), (6, 10))]], False),
+    "nested holes": ("Polygon", [[SQ, _hole((1, 1), (3, 1), (3, 3), (1, 3)), _hole((1.5, 1.5), (2, 1.5), (2, 2))]], False),
+    "parts apart": ("MultiPolygon", [[SQ], [[(10, 10), (12, 10), (12, 12), (10, 10)]]], True),
+    "parts sharing an edge": ("MultiPolygon", [[SQ], [[(4, 0), (8, 0), (8, 4), (4, 4), (4, 0)]]], True),
+    "parts sharing half an edge": ("MultiPolygon", [[SQ], [[(4, 2), (8, 2), (8, 8), (4, 8), (4, 2)]]], True),
+    "parts sharing a slanted edge": ("MultiPolygon", [[SLANTED], [[(1.3, 0.7), (0.2, 1.9), (3.3, 2.7), (1.3, 0.7)]]], True),
+    "part filling a hole": ("MultiPolygon", [[SQ, _hole((1, 1), (2, 1), (2, 2), (1, 2))], [_hole((1, 1), (2, 1), (2, 2), (1, 2))]], True),
+    "parts overlapping": ("MultiPolygon", [[SQ], [[(2, 2), (6, 2), (6, 6), (2, 6), (2, 2)]]], False),
+    "parts crossing at vertices only": ("MultiPolygon", [[SQ], [[(0, 0), (4, 4), (8, 0), (0, 0)]]], False),
+    "part inside, sharing an edge": ("MultiPolygon", [[SQ], [[(0, 0), (2, 0), (2, 2), (0, 2), (0, 0)]]], False),
+    "equal parts": ("MultiPolygon", [[SQ], [SQ]], False),
+    "equal parts, other start": ("MultiPolygon", [[SQ], [[(4, 4), (0, 4), (0, 0), (4, 0), (4, 4)]]], False),
+}
+
+
+@pytest.fixture(scope="module")
+def flags(spark):
+    def struct(gtype, polys):
+        return gtype, [[[(float(x), float(y)) for x, y in r] for r in part] for part in polys]
+
+    rows = [(name, struct(gtype, polys)) for name, (gtype, polys, _) in CASES.items()]
+    frame = spark.createDataFrame(rows, f"name string, geom {GEOMETRY.simpleString()}").withColumn("v", validity(F.col("geom")))
+    return {r["name"]: r["v"] for r in frame.select("name", "v").collect()}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_column_expression(flags, name):
+    assert flags[name]["is_valid"] == CASES[name][2], flags[name]["reason"]

@@ -10,7 +10,7 @@ A geometry is valid when
   when they are neighbours, and then only at their shared vertex;
 * holes lie inside their shell, rings of one polygon do not cross and holes
   do not nest or overlap;
-* the parts of a MultiPolygon have disjoint interiors.
+* the parts of a MultiPolygon have disjoint interiors; they may share edges.
 
 Ring orientation does not matter.  The pairwise edge tests are nested
 ``exists`` over index sequences; rings in city layers have a handful of
@@ -26,6 +26,10 @@ from veloplan.functions.columns import let
 from veloplan.functions.geometry import all_vertices
 
 
+#: Rounding error of a computed point, as a share of its coordinates.
+ROUNDING = 1e-14
+
+
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
     return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
 
@@ -68,6 +72,11 @@ def _touch(s: Column, t: Column) -> Column:
     return let(_orients(s, t), body)
 
 
+def _pass(s: Column, t: Column) -> Column:
+    """Segments cross at a point interior to both."""
+    return let(_orients(s, t), lambda o: (o["o1"] * o["o2"] < 0) & (o["o3"] * o["o4"] < 0))
+
+
 def _cross(s: Column, t: Column) -> Column:
     """Segments cross at a point interior to both, or overlap collinearly along a stretch."""
     def body(o):
@@ -142,11 +151,17 @@ def ring_problem(ring: Column) -> Column:
     return F.when(~F.coalesce(closed, F.lit(False)), F.lit("ring not closed")).otherwise(let(_dedupe(ring), body))
 
 
+def _near_line(s: Column, px: Column, py: Column) -> Column:
+    """The point is on the segment's line, up to the rounding of a computed point."""
+    dx, dy = s["bx"] - s["ax"], s["by"] - s["ay"]
+    off = F.abs(dx * (py - s["ay"]) - dy * (px - s["ax"]))
+    return off <= ROUNDING * (F.abs(px) + F.abs(py)) * (F.abs(dx) + F.abs(dy))
+
+
 def point_in_ring(px: Column, py: Column, ring: Column) -> Column:
     """1 strictly inside, 0 on the boundary, -1 outside (even-odd rule)."""
     def body(segs):
-        on = F.exists(segs, lambda s: (_orient(s["ax"], s["ay"], s["bx"], s["by"], px, py) == 0)
-                      & _within(s["ax"], s["ay"], s["bx"], s["by"], px, py))
+        on = F.exists(segs, lambda s: _near_line(s, px, py) & _within(s["ax"], s["ay"], s["bx"], s["by"], px, py))
         odd = F.aggregate(
             segs, F.lit(False),
             lambda acc, s: acc != (((s["ay"] > py) != (s["by"] > py))
@@ -158,15 +173,39 @@ def point_in_ring(px: Column, py: Column, ring: Column) -> Column:
     return let(_segs(ring), body)
 
 
-def _rings_cross(r1: Column, r2: Column) -> Column:
-    return let(_segs(r2), lambda s2: F.exists(_segs(r1), lambda s: F.exists(s2, lambda t: _cross(s, t))))
+def _rings_cross(r1: Column, r2: Column, meet=_cross) -> Column:
+    return let(_segs(r2), lambda s2: F.exists(_segs(r1), lambda s: F.exists(s2, lambda t: meet(s, t))))
+
+
+def _boxes_meet(r1: Column, r2: Column) -> Column:
+    """The bounding boxes of two rings share a point."""
+    def along(axis):
+        a, b = (F.transform(r, lambda v: v[axis]) for r in (r1, r2))
+        return (F.array_min(a) <= F.array_max(b)) & (F.array_min(b) <= F.array_max(a))
+
+    return along("x") & along("y")
 
 
-def _probes(ring: Column) -> Column:
-    """Vertices (without the closing repeat) and edge midpoints."""
-    mids = F.transform(_segs(ring), lambda s: F.struct(((s["ax"] + s["bx"]) / 2.0).alias("x"),
-                                                       ((s["ay"] + s["by"]) / 2.0).alias("y")))
-    return F.concat(F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(0))), mids)
+def _probes(ring: Column, other: Column) -> Column:
+    """A point of every piece of the ring's edges, cut where vertices of ``other`` lie on them.
+
+    When no edges cross, a piece lies wholly inside, outside or on a ring with the vertices ``other``.
+    """
+    def of_edge(s):
+        dx, dy = s["bx"] - s["ax"], s["by"] - s["ay"]
+        on = F.filter(other, lambda v: _near_line(s, v["x"], v["y"]) & _within(s["ax"], s["ay"], s["bx"], s["by"], v["x"], v["y"]))
+        at = F.transform(on, lambda v: F.when(F.abs(dx) >= F.abs(dy), F.try_divide(v["x"] - s["ax"], dx))
+                         .otherwise(F.try_divide(v["y"] - s["ay"], dy)))
+        cuts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), at)))
+
+        def middles(c):
+            n = F.size(c) - 1
+            return F.zip_with(F.slice(c, 1, n), F.slice(c, 2, n), lambda t, u: F.struct(
+                (s["ax"] + dx * (t + u) / 2.0).alias("x"), (s["ay"] + dy * (t + u) / 2.0).alias("y")))
+
+        return let(cuts, middles)
+
+    return F.flatten(F.transform(_segs(ring), of_edge))
 
 
 def _inside_polygon(p: Column, part: Column) -> Column:
@@ -181,15 +220,15 @@ def _part_problem(part: Column) -> Column:
     holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
     n_holes = F.size(holes)
     hole_cross = F.exists(holes, lambda h: _rings_cross(shell, h))
-    hole_out = F.exists(holes, lambda h: F.exists(F.slice(h, 1, F.greatest(F.size(h) - 1, F.lit(0))),
-                                                  lambda v: point_in_ring(v["x"], v["y"], shell) == -1))
+    hole_out = F.exists(holes, lambda h: F.exists(_probes(h, shell), lambda p: point_in_ring(p["x"], p["y"], shell) == -1)
+                        | F.exists(_probes(shell, h), lambda p: point_in_ring(p["x"], p["y"], h) == 1))
 
     def holes_bad(i, j):
         hi, hj = F.get(holes, i), F.get(holes, j)
         return (
             _rings_cross(hi, hj)
-            | F.exists(_probes(hi), lambda p: point_in_ring(p["x"], p["y"], hj) == 1)
-            | F.exists(_probes(hj), lambda p: point_in_ring(p["x"], p["y"], hi) == 1)
+            | F.exists(_probes(hi, hj), lambda p: point_in_ring(p["x"], p["y"], hj) == 1)
+            | F.exists(_probes(hj, hi), lambda p: point_in_ring(p["x"], p["y"], hi) == 1)
         )
 
     return (
@@ -200,13 +239,17 @@ def _part_problem(part: Column) -> Column:
 
 
 def _parts_overlap(polys: Column) -> Column:
+    """Two parts overlap if their edges cross, a piece of one shell is inside the other part, or the shells are equal."""
     def bad(i, j):
         a, b = F.get(polys, i), F.get(polys, j)
-        return (
-            _rings_cross(F.get(a, 0), F.get(b, 0))
-            | F.exists(_probes(F.get(a, 0)), lambda p: _inside_polygon(p, b))
-            | F.exists(_probes(F.get(b, 0)), lambda p: _inside_polygon(p, a))
-        )
+        shell_a, shell_b = F.get(a, 0), F.get(b, 0)
+
+        def enters(shell, part):
+            return F.exists(part, lambda r: _rings_cross(shell, r, _pass)) | F.exists(
+                _probes(shell, F.flatten(part)), lambda p: _inside_polygon(p, part))
+
+        same = F.forall(_probes(shell_a, shell_b), lambda p: point_in_ring(p["x"], p["y"], shell_b) == 0)
+        return _boxes_meet(shell_a, shell_b) & (enters(shell_a, b) | enters(shell_b, a) | same)
 
     return _pairs_exist(F.size(polys), bad)
 

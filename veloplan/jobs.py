@@ -177,42 +177,43 @@ def cell_of_point(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per-cell features
 
 
-def _single_feature(spark: SparkSession, data_dir: str, column: str, undirected: bool = False) -> DataFrame:
+def _single_feature(spark: SparkSession, data_dir: str, layer: str, column: str, undirected: bool = False) -> DataFrame:
+    """One feature per cell, aggregated from the one layer that it counts."""
     cells, layers = _grid_and_layers(spark, data_dir)
-    table = feature_ops.feature_table(cells, layers, RES9, undirected_streets=undirected)
+    table = feature_ops.feature_table(cells, {layer: layers[layer]}, RES9, undirected_streets=undirected)
     return table.select("cell_id", column)
 
 
 def cell_rack_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_feature(spark, data_dir, "bike_racks_count")
+    return _single_feature(spark, data_dir, "bike_racks", "bike_racks_count")
 
 
 def cell_infra_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_feature(spark, data_dir, "bike_infra_points_count")
+    return _single_feature(spark, data_dir, "bike_infrastructure", "bike_infra_points_count")
 
 
 def cell_building_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_feature(spark, data_dir, "buildings_count")
+    return _single_feature(spark, data_dir, "buildings", "buildings_count")
 
 
 def cell_cycling_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_feature(spark, data_dir, "cycling_path_length_m")
+    return _single_feature(spark, data_dir, "cycling_paths", "cycling_path_length_m")
 
 
 def cell_street_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_feature(spark, data_dir, "street_length_m")
+    return _single_feature(spark, data_dir, "streets", "street_length_m")
 
 
 def cell_street_length_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_feature(spark, data_dir, "street_length_m", undirected=True)
+    return _single_feature(spark, data_dir, "streets", "street_length_m", undirected=True)
 
 
 def cell_noise_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_feature(spark, data_dir, "noise_area_share")
+    return _single_feature(spark, data_dir, "noise_zones", "noise_area_share")
 
 
 def cell_greenery_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_feature(spark, data_dir, "greenery_area_share")
+    return _single_feature(spark, data_dir, "greenery", "greenery_area_share")
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,20 +413,22 @@ def _best_model(spark: SparkSession, data_dir: str, points: DataFrame) -> str |
 
 
 def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of the sweep's best model, fitted once per source snapshot and stored."""
     from veloplan.plans.recommendations import refit_best
+    from veloplan.session import reuse_output, source_fingerprint
 
     points = _points(spark, data_dir)
-    return refit_best(points, True, _best_model(spark, data_dir, points))
+    best = _best_model(spark, data_dir, points)
+    folder = reuse_output(spark, f"labels-{best}", source_fingerprint(spark, layer_paths(data_dir).values()),
+                          lambda out: refit_best(points, True, best).write.parquet(f"{out}/labels"))
+    return spark.read.parquet(f"{folder}/labels")
 
 
 def recommendation_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from veloplan.plans.recommendations import build_recommendations
     from veloplan.session import run_dir
 
-    scored = scored_cells(spark, data_dir)
-    points = _points(spark, data_dir)
-    best = _best_model(spark, data_dir, points)
-    return build_recommendations(scored, points, True, best, run_dir(spark, "recommended"))
+    return build_recommendations(scored_cells(spark, data_dir), best_model_refit(spark, data_dir), run_dir(spark, "recommended"))
 
 
 # ---------------------------------------------------------------- counters

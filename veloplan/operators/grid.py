@@ -10,14 +10,17 @@ half-plane tests on literals, so it stays in whole-stage codegen.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veloplan.functions.columns import let
 from veloplan.functions.geometry import bounds, to_lonlat, _segments
 from veloplan.functions.hexgrid import SQRT3, HexGrid
-from veloplan.functions.projection import NUMPY_MATH, PLANE_2180, forward, inverse
+from veloplan.functions.projection import NUMPY_MATH, PLANE_2180, forward, inverse, vertex_to_2180
 from veloplan.operators.extent import bounding_box, hull_of, lonlat_vertices
 from veloplan.sources.layers import CORE_LAYERS, POLYGON_LAYERS
 
@@ -114,46 +117,56 @@ def inside_polygon(polys: Column, px: Column, py: Column) -> Column:
     )
 
 
-# Largest bounding-box side (metres, EPSG:2180) of a polygon the cover grids.  Wider
-# boxes only arise from coordinates outside the projection's domain (for example
-# plane metres tagged as lon/lat), which wrap around the globe.
-MAX_POLYGON_SPAN_M = 1_000_000.0
+#: Longitudes and latitudes where the plane of EPSG:2180 is one-to-one (80 degrees around its meridian).
+PLANE_DOMAIN = (-61.0, -90.0, 99.0, 90.0)
+#: Degrees between the points that follow the bent image of a lon/lat box edge in the plane.
+BOX_STEP_DEG = 0.25
+#: Rows of cells that one task takes from a polygon at a time.
+BAND_ROWS = 64
+
+
+def _plane_box(box: Column) -> Column:
+    """Plane bounding box of a lon/lat box ``struct(xmin, ymin, xmax, ymax)``, its edges followed in steps."""
+    def edges(b):
+        width, height = b["xmax"] - b["xmin"], b["ymax"] - b["ymin"]
+        steps = F.ceil(F.greatest(width, height) / BOX_STEP_DEG).cast("int") + 1
+
+        def around(i):
+            x, y = b["xmin"] + width * i / steps, b["ymin"] + height * i / steps
+            return F.array(*[F.struct(px.alias("x"), py.alias("y"))
+                             for px, py in ((x, b["ymin"]), (x, b["ymax"]), (b["xmin"], y), (b["xmax"], y))])
+
+        return F.transform(F.flatten(F.transform(F.sequence(F.lit(0), steps), around)),
+                           lambda v: vertex_to_2180(v, F.lit(4326), (4326,)))
+
+    return let(let(box, edges), lambda ring: bounds(F.struct(F.array(F.array(ring)).alias("polys"))))
 
 
 def polygonal_cover(normalised: dict[str, DataFrame], names, grid: HexGrid) -> DataFrame:
     """Cells whose lon/lat centre lies inside at least one polygon of the named layers.
 
-    Each polygon explodes to the candidate cells of its own bounding box, so
-    the work is proportional to polygon area, and the distinct cells are
-    de-duplicated by one aggregation.  Polygons whose box is not finite or
-    wider than ``MAX_POLYGON_SPAN_M`` lie outside the projection's domain and
-    are not gridded.
+    Polygons are taken in lon/lat, as their source gave them where it did.  Each one
+    explodes to the candidate cells of its bounding box, in bands of rows that spread over
+    the tasks, so the work is proportional to the area and a large polygon is shared out.
+    Cells exist only in ``PLANE_DOMAIN``; what lies outside, such as plane metres tagged as
+    lon/lat, covers none.
     """
-    parts = [normalised[n].select("geom") for n in names]
-    polys = parts[0]
-    for p in parts[1:]:
-        polys = polys.unionByName(p)
-    b = bounds(F.col("geom"))
+    polys = reduce(DataFrame.unionByName, [
+        normalised[n].select(F.coalesce("lonlat", to_lonlat(F.col("geom"))["polys"]).alias("ll")) for n in names
+    ])
     s = grid.edge
-    pad = 2.0 * s
-    w = s * SQRT3
-    with_box = polys.select(to_lonlat(F.col("geom"))["polys"].alias("ll"), b.alias("b"))
-    span_x = F.col("b.xmax") - F.col("b.xmin")
-    span_y = F.col("b.ymax") - F.col("b.ymin")
-    with_box = with_box.where(
-        (span_x <= MAX_POLYGON_SPAN_M) & (span_y <= MAX_POLYGON_SPAN_M)
-        & ~F.isnan(span_x) & ~F.isnan(span_y)
-    )
-    rows = with_box.select(
-        "ll",
-        "b",
-        F.explode(
-            F.sequence(
-                F.floor((F.col("b.ymin") - pad) / (1.5 * s)).cast("bigint"),
-                F.ceil((F.col("b.ymax") + pad) / (1.5 * s)).cast("bigint"),
-            )
-        ).alias("r"),
-    )
+    pad, w = 4.0 * s, s * SQRT3
+    lo_x, lo_y, hi_x, hi_y = PLANE_DOMAIN
+    clipped = let(bounds(F.struct(F.col("ll").alias("polys"))), lambda b: F.struct(
+        F.greatest(b["xmin"], F.lit(lo_x)).alias("xmin"), F.greatest(b["ymin"], F.lit(lo_y)).alias("ymin"),
+        F.least(b["xmax"], F.lit(hi_x)).alias("xmax"), F.least(b["ymax"], F.lit(hi_y)).alias("ymax")))
+    boxed = polys.select("ll", clipped.alias("box")).where("box.xmin <= box.xmax and box.ymin <= box.ymax")
+    boxed = boxed.select("ll", _plane_box(F.col("box")).alias("b"))
+    first = F.floor((F.col("b.ymin") - pad) / (1.5 * s)).cast("bigint")
+    last = F.ceil((F.col("b.ymax") + pad) / (1.5 * s)).cast("bigint")
+    bands = boxed.select("ll", "b", last.alias("last"), F.explode(F.sequence(first, last, F.lit(BAND_ROWS).cast("bigint"))).alias("band"))
+    bands = bands.repartition("band", "b")
+    rows = bands.select("ll", "b", F.explode(F.sequence("band", F.least(F.col("band") + BAND_ROWS - 1, "last"))).alias("r"))
     cand = rows.select(
         "ll",
         "r",

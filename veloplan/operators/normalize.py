@@ -2,19 +2,20 @@
 
 Normalisation is a narrow per-row transformation (no shuffle): the CRS
 default is a ``coalesce``, the reprojection a nested ``transform`` over the
-vertices, and the validity test an Arrow-batched pandas UDF.
+vertices, and the validity test a column expression.  Polygon layers keep the
+source vertices of lon/lat rows in ``lonlat``, which the polygonal grid cover reads.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veloplan.functions.geometry import n_vertices, to_2180
 from veloplan.functions.validity import validity
-from veloplan.sources.layers import LAYERS
+from veloplan.sources.layers import LAYERS, POLYGON_LAYERS
 
 NORMALISED_COLUMNS = ("layer", "feature_key", "geom_type", "n_vertices", "geom")
 
@@ -48,6 +49,11 @@ def validity_flags(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _source_lonlat(name: str) -> list[Column]:
+    """For polygon layers, the nested vertices of rows given in lon/lat; null for plane rows."""
+    return [F.when(F.col("_epsg") == 4326, F.col("geom.polys")).alias("lonlat")] if name in POLYGON_LAYERS else []
+
+
 def checked_layer(df: DataFrame, name: str) -> DataFrame:
     """Every row with a geometry: identity, validity flag and reason, geometry in EPSG:2180.
 
@@ -73,6 +79,7 @@ def checked_layer(df: DataFrame, name: str) -> DataFrame:
         F.col("geom.type").alias("geom_type"),
         n_vertices(F.col("geom")).alias("n_vertices"),
         to_2180(F.col("geom"), F.col("_epsg"), codes).alias("geom"),
+        *_source_lonlat(name),
         *attrs,
     )
 
@@ -80,8 +87,8 @@ def checked_layer(df: DataFrame, name: str) -> DataFrame:
 def normalize_layer(df: DataFrame, name: str, keep_attributes: bool = False) -> DataFrame:
     """Rows with a valid geometry, transformed to EPSG:2180.
 
-    Output: ``layer, feature_key, geom_type, n_vertices, geom`` (plus the
-    layer's own attribute columns when ``keep_attributes``).  Repeated input
+    Output: ``layer, feature_key, geom_type, n_vertices, geom`` (plus ``lonlat`` for
+    polygon layers and the layer's own attribute columns when ``keep_attributes``).  Repeated input
     rows stay repeated.
     """
     spec = LAYERS[name]
@@ -106,6 +113,7 @@ def normalize_layer(df: DataFrame, name: str, keep_attributes: bool = False) ->
         F.col("geom.type").alias("geom_type"),
         n_vertices(F.col("geom")).alias("n_vertices"),
         geom.alias("geom"),
+        *_source_lonlat(name),
         *attrs,
     )
 

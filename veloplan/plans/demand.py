@@ -64,12 +64,14 @@ def axial_of(cell_id_col: str = "cell_id") -> tuple:
     return parts.getItem(1).cast("bigint"), parts.getItem(2).cast("bigint")
 
 
-def score_layers(spark: SparkSession, layers: dict[str, DataFrame], settings: DemandSettings,
+def score_layers(spark: SparkSession, layers: dict[str, DataFrame], settings: DemandSettings, out_dir: str,
                  cells: DataFrame | None = None) -> DataFrame:
+    """Score the cells from their features, which are written first: scaling and scoring both read them."""
     grid = HexGrid(settings.resolution)
     cells = cells if cells is not None else grid_ops.grid_cover(spark, layers, grid)
-    features = feature_ops.feature_table(cells, layers, grid, settings.undirected_streets)
-    return score_ops.demand_score(features, settings.weights, keep_features=True)
+    path = f"{out_dir}/features"
+    feature_ops.feature_table(cells, layers, grid, settings.undirected_streets).write.mode("overwrite").parquet(path)
+    return score_ops.demand_score(spark.read.parquet(path), settings.weights, keep_features=True)
 
 
 def build_demand_table(spark: SparkSession, layer_paths: dict[str, str], out_dir: str,
@@ -82,7 +84,7 @@ def build_demand_table(spark: SparkSession, layer_paths: dict[str, str], out_dir
     by an earlier run over the same sources.
     """
     layers = normalised if normalised is not None else write_normalised_layers(spark, layer_paths, out_dir)
-    scored = score_layers(spark, layers, settings, cells)
+    scored = score_layers(spark, layers, settings, out_dir, cells)
     q, r = axial_of()
     grid = HexGrid(settings.resolution)
     with_boundary = scored.select(*SCORED_COLUMNS, grid.boundary(q, r).alias("boundary"))

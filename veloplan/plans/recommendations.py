@@ -26,9 +26,11 @@ def refit_best(points: DataFrame, have_report: bool, best_model: str | None) ->
     return labels.select("cell_id", F.lit(name).alias("model_name"), F.col("label").cast("int").alias("model_label"))
 
 
-def build_recommendations(scored: DataFrame, points: DataFrame, have_report: bool, best_model: str | None,
-                          out_dir: str) -> DataFrame:
-    """``cell_id, demand_score, model_label, recommendation_tier, model_name``, written as Parquet."""
+def build_recommendations(scored: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
+    """``cell_id, demand_score, model_label, recommendation_tier, model_name``, written as Parquet.
+
+    ``labels`` are the stored labels of ``refit_best``.
+    """
     if not set(FEATURE_COLUMNS) <= set(scored.columns):
         high = F.coalesce(F.col("demand_score") >= HIGH, F.lit(False))
         out = scored.select(
@@ -37,9 +39,6 @@ def build_recommendations(scored: DataFrame, points: DataFrame, have_report: boo
             F.lit("rule_based").alias("model_name"),
         )
     else:
-        labels_path = f"{out_dir}/labels"
-        refit_best(points, have_report, best_model).write.mode("overwrite").parquet(labels_path)
-        labels = scored.sparkSession.read.parquet(labels_path)
         name = labels.select("model_name").first()
         model_name = name["model_name"] if name else None
         cells = scored.select("cell_id", "demand_score").join(

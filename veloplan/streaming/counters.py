@@ -15,7 +15,8 @@ micro-batch (``foreachBatch``):
 A replay of a batch after a failure reuses its stored rows: the append adds
 only what is still missing and the latest version of that batch id is
 rebuilt from the same rows and the previous version, so it comes out the
-same.  The checkpoint records which files were consumed, so a restart
+same.  Stored batches and latest versions count once a commit record stands in their
+folder, whether or not the file system's own success markers are on.  The checkpoint records which files were consumed, so a restart
 continues where the last run stopped, without loss or repeats.
 """
 
@@ -29,6 +30,8 @@ from veloplan.operators.counters import LATEST_SCHEMA, latest_per_counter, merge
 from veloplan.sources.counters import READING_COLUMNS, READINGS_SCHEMA
 
 PARTITION = "fetch_date"
+#: Name of the commit record in a folder.
+COMMITTED = "_COMMITTED"
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +41,26 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def _commit(spark: SparkSession, folder: str) -> None:
+    """Record that everything in the folder is written."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMMITTED}")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
+def _has_rows(spark: SparkSession, table_dir: str) -> bool:
+    """The readings table holds a partition, be it of a batch that was cut off."""
+    if not _table_exists(spark, table_dir):
+        return False
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return any(status.getPath().getName().startswith(f"{PARTITION}=") for status in found)
+
+
+def _table(spark: SparkSession, table_dir: str) -> DataFrame:
+    columns = [f for f in READINGS_SCHEMA.fields if f.name in READING_COLUMNS]
+    return spark.read.schema(T.StructType([*columns, T.StructField(PARTITION, T.DateType())])).parquet(table_dir)
+
+
 def _latest_versions(spark: SparkSession, latest_dir: str) -> list[int]:
     if not _table_exists(spark, latest_dir):
         return []
@@ -47,7 +70,7 @@ def _latest_versions(spark: SparkSession, latest_dir: str) -> list[int]:
     out = []
     for st in p.getFileSystem(conf).listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and _table_exists(spark, f"{latest_dir}/{name}/_SUCCESS"):
+        if name.startswith("v=") and _table_exists(spark, f"{latest_dir}/{name}/{COMMITTED}"):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -62,10 +85,10 @@ def read_latest(spark: SparkSession, latest_dir: str) -> DataFrame:
 
 def _new_rows(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame:
     """Rows whose reading id is not yet in the readings table (only touched partitions are read)."""
-    if not _table_exists(spark, f"{table_dir}/_SUCCESS"):
+    if not _has_rows(spark, table_dir):
         return rows
     dates = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-    existing = spark.read.parquet(table_dir).where(F.col(PARTITION).isin(dates)).select("reading_id")
+    existing = _table(spark, table_dir).where(F.col(PARTITION).isin(dates)).select("reading_id")
     return rows.join(existing, "reading_id", "left_anti")
 
 
@@ -73,11 +96,12 @@ def _process_batch(table_dir: str, latest_dir: str | None):
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stage = f"{table_dir}_batches/{batch_id}"
-        if not _table_exists(spark, f"{stage}/_SUCCESS"):
+        if not _table_exists(spark, f"{stage}/{COMMITTED}"):
             rows = batch.select(*READING_COLUMNS).dropDuplicates(["reading_id"]).withColumn(
                 PARTITION, F.to_date("fetched_at")
             )
             _new_rows(spark, rows, table_dir).write.mode("overwrite").parquet(stage)
+            _commit(spark, stage)
         new = spark.read.parquet(stage)
         # a replay after a partial run appends only what is still missing
         _new_rows(spark, new, table_dir).write.mode("append").partitionBy(PARTITION).parquet(table_dir)
@@ -87,6 +111,7 @@ def _process_batch(table_dir: str, latest_dir: str | None):
             if versions:
                 update = merge_latest(spark.read.parquet(f"{latest_dir}/v={versions[-1]}"), update)
             update.write.mode("overwrite").parquet(f"{latest_dir}/v={batch_id}")
+            _commit(spark, f"{latest_dir}/v={batch_id}")
 
     return fn
 
@@ -113,6 +138,6 @@ def ingest_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
 
 
 def read_readings_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    if not _table_exists(spark, f"{table_dir}/_SUCCESS"):
+    if not _has_rows(spark, table_dir):
         return spark.createDataFrame([], T.StructType([f for f in READINGS_SCHEMA.fields if f.name != "remarks"]))
-    return spark.read.parquet(table_dir).select(*READING_COLUMNS)
+    return _table(spark, table_dir).select(*READING_COLUMNS)
