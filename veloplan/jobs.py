@@ -24,6 +24,11 @@ from veloplan.sources.layers import LAYERS, LAYER_NAMES, POLYGON_LAYERS, layer_p
 
 RES9 = HexGrid(9)
 RES8 = HexGrid(8)
+RES7 = HexGrid(7)
+
+#: Layers that have a later edition, in a table of their name and this suffix.
+REISSUED_LAYERS = ("bike_infrastructure", "cycling_paths")
+LATER = "_later"
 
 
 def raw_layers(spark: SparkSession, data_dir: str, names=LAYER_NAMES) -> dict[str, DataFrame]:
@@ -226,6 +231,12 @@ def feature_table_res8(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_ops.feature_table(cells, layers, RES8)
 
 
+def cell_features_res7(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table on the coarse grid, for region-wide overviews."""
+    cells, layers = _grid_and_layers(spark, data_dir, RES7)
+    return feature_ops.feature_table(cells, layers, RES7)
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -261,6 +272,19 @@ def scored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/scored")
 
 
+def demand_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each cell between the scoring runs over the earlier and the later edition of the layers."""
+    from veloplan.operators.change import demand_change as change
+    from veloplan.plans.demand import build_demand_table
+    from veloplan.session import reuse_output, source_fingerprint
+
+    paths = layer_paths(data_dir)
+    paths |= dict(zip(REISSUED_LAYERS, layer_paths(data_dir, [n + LATER for n in REISSUED_LAYERS]).values()))
+    folder = reuse_output(spark, "demand-later", source_fingerprint(spark, paths.values()),
+                          lambda out: build_demand_table(spark, paths, out))
+    return change(scored_cells(spark, data_dir), spark.read.parquet(f"{folder}/scored"))
+
+
 def demand_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from veloplan.plans.demand import SCORED_COLUMNS
 
