@@ -82,6 +82,18 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert cleaned[50] == "menu\nother" and cleaned[51] is None and cleaned[52] == "menu" and cleaned[53] == "menu"
 
 
+def test_near_copies_of_a_page_count_as_one(spark):
+    page = [" ".join(words(k, 12)) for k in range(10)]
+    rows = [(k, "\n".join(["menu of the site", *(" ".join(words(100 * k + j, 12)) for j in range(8))]), "a") for k in range(160)]
+    for k in range(160, 200):  # one line of each copy is edited
+        copy = list(page)
+        copy[k % 10] = copy[k % 10].replace(" ", f" edit{k} ", 1)
+        rows.append((k, "\n".join(copy), "a"))
+    cleaned = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(cleaned[k] == text for k, text, _ in rows[160:])
+    assert all(cleaned[k] == text.split("\n", 1)[1] for k, text, _ in rows[:160])
+
+
 def test_packing_places_every_token_once(spark):
     ranks = load_ranks(default_ranks())
     texts = [" ".join(words(k, 1 + 17 * k % 90)) for k in range(60)] + [None, "", " ".join(words(5, 700)), "same", "same"]
