@@ -94,6 +94,12 @@ def test_near_copies_of_a_page_count_as_one(spark):
     assert all(cleaned[k] == text.split("\n", 1)[1] for k, text, _ in rows[:160])
 
 
+def test_lines_of_a_part_of_a_site_are_boilerplate(spark):
+    rows = [(k, "\n".join([*(["footer of the shop"] if k % 33 == 0 else []), *(" ".join(words(100 * k + j, 12)) for j in range(4))]), "a") for k in range(300)]
+    cleaned = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in cleaned.where("lines_dropped = 1").collect()} == set(range(0, 300, 33)) and cleaned.where("lines_dropped > 1").count() == 0
+
+
 def test_packing_places_every_token_once(spark):
     ranks = load_ranks(default_ranks())
     texts = [" ".join(words(k, 1 + 17 * k % 90)) for k in range(60)] + [None, "", " ".join(words(5, 700)), "same", "same"]

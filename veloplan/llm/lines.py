@@ -84,10 +84,11 @@ def boilerplate_lines(pages: DataFrame, host_column: str, text_column: str, rati
     return often.join(totals, "host").where(F.col("n") > ratio * F.col("pages")).groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(pages: DataFrame, host_column: str = "source", text_column: str = "text", ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host_column: str = "source", text_column: str = "text", ratio: float = 0.01, least_pages: int = 5) -> DataFrame:
     """Remove from every page the lines that stand on more than ``ratio`` of its host's pages.
 
-    Near copies of a page count as one page.
+    Writers hardly ever repeat a whole line on one page in a hundred, while menus, notices and footers of
+    just a part of a site do reach that, so this is the default.  Near copies of a page count as one page.
 
     Returns all rows and columns of ``pages`` with the text cleaned, and
     ``lines_dropped``, the number of lines removed.  A line must stand on ``least_pages``
