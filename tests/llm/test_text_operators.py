@@ -73,6 +73,16 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert benchmark_leaks(frame(spark, texts).limit(0), bench).count() == 0
 
 
+def test_long_items_are_found_at_any_place(spark):
+    items = {n: " ".join(words(90000 + n, n)) for n in (30, 64, 65, 160, 300, 1000)}
+    places = [(n, at) for n in items for at in (0, 33, 64, 100, 127, 290, 700)]
+    texts = [" ".join([*words(n + at, at), items[n], *words(n + at + 1, 400)]) for n, at in places]
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = benchmark_leaks(frame(spark, [*texts, " ".join(words(3, 3000))]), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, n) for k, (n, _) in enumerate(places)}
+    assert all(r.question_share == r.answer_share == 1 for r in found)
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rows = [(k, f"menu\nline {k}\n\nend {k}", "a") for k in range(20)] + [(k, "copied\ntext", "a") for k in range(20, 40)]
     rows += [(50, "menu\nother", "b"), (51, None, "a"), (52, "menu", None), (53, "menu", "a")]

@@ -6,6 +6,9 @@ threshold suits all items.  Blocks of items keep the greatest score that each wo
 add to any of them; a passage skips all blocks whose sum of these stays below the
 threshold, and most passages skip every block.  What is retrieved must then share word
 n-grams with both the question and the answer of the item.
+
+Items of like length have an index of their own, searched with passages twice as long as
+the items and moved by half a passage, so that one passage holds the whole item wherever it stands.
 """
 
 from __future__ import annotations
@@ -21,9 +24,8 @@ from veloplan.llm.text import row_words, shingle_hashes, slices
 
 #: BM25 saturation and length weight.
 K1, B = 1.2, 0.75
-#: Words from one passage to the next, and words of a passage, two such steps.
+#: Words from one passage to the next for items of up to so many words; longer items have longer steps.  A passage is two steps.
 STEP = 64
-PASSAGE = 2 * STEP
 #: Share of an item's own score that a passage must reach.
 LEAST_SCORE = 0.5
 #: Items of one block, and items searched in one pass over the texts.
@@ -72,38 +74,50 @@ class ItemIndex:
         return kept, total[kept]
 
 
-def _matches(index: ItemIndex, size: int, percent: int) -> Callable:
+def indexes_by_step(ids: list[int], texts: list[str], size: int) -> list[tuple[int, ItemIndex]]:
+    """An index for the items of each step: ``STEP`` or its least double that is as long as the item."""
+    lengths = np.diff(row_words(pa.array(texts, pa.string()))[1])
+    steps = STEP << np.ceil(np.log2(np.maximum(lengths / STEP, 1))).astype(np.int64)
+    return [(int(step), ItemIndex([ids[k] for k in np.flatnonzero(steps == step)], [texts[k] for k in np.flatnonzero(steps == step)], size)) for step in np.unique(steps)]
+
+
+def _search(index: ItemIndex, step: int, words: np.ndarray, edges: np.ndarray, size: int, percent: int) -> Iterator[tuple]:
+    """Row, item, first word, score and shares of every passage that holds an item."""
+    terms = index.lookup(words)
+    counts = np.diff(edges)
+    steps = -(-counts // step)  # a passage spans two steps; what a step can add at most bounds it
+    first = np.cumsum(steps) - steps
+    at = np.repeat(first, counts) + (np.arange(len(words)) - np.repeat(edges[:-1], counts)) // step
+    held = terms < len(index.terms)
+    once = np.unique(at[held] * len(index.terms) + terms[held])
+    bound = np.bincount(once // len(index.terms), index.best[once % len(index.terms)], steps.sum() + 1)
+    rows = np.repeat(np.arange(len(counts)), steps)
+    nth = np.arange(len(rows)) - first[rows]
+    following = np.where(nth + 1 < steps[rows], bound[1:], 0)
+    near = np.flatnonzero((bound[:-1] + following >= LEAST_SCORE - 1e-6) & ((nth == 0) | (nth + 1 < steps[rows])))
+    starts = edges[rows] + nth * step
+    ends = np.minimum(starts + 2 * step, edges[rows + 1])
+    for k in near:
+        held = np.unique(terms[starts[k] : ends[k]])
+        items, scores = index.retrieve(held[held < len(index.terms)])
+        if not len(items):
+            continue
+        grams, _ = shingle_hashes(words[starts[k] : ends[k]], np.array([0, ends[k] - starts[k]]), size)
+        for item, score in zip(items, scores, strict=True):
+            shares = [float(np.isin(p, grams).mean()) for p in index.parts[item]]
+            if min(shares) * 100 >= percent:
+                yield int(rows[k]), int(index.ids[item]), int(starts[k] - edges[rows[k]]), float(score), *shares
+
+
+def _matches(indexes: list[tuple[int, ItemIndex]], size: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, edges = row_words(part.column("text"))
                 if not len(words):
                     continue
-                terms = index.lookup(words)
-                counts = np.diff(edges)
-                steps = -(-counts // STEP)  # a passage spans two steps; what a step can add at most bounds it
-                first = np.cumsum(steps) - steps
-                at = np.repeat(first, counts) + (np.arange(len(words)) - np.repeat(edges[:-1], counts)) // STEP
-                held = terms < len(index.terms)
-                once = np.unique(at[held] * len(index.terms) + terms[held])
-                bound = np.bincount(once // len(index.terms), index.best[once % len(index.terms)], steps.sum() + 1)
-                rows = np.repeat(np.arange(len(counts)), steps)
-                nth = np.arange(len(rows)) - first[rows]
-                following = np.where(nth + 1 < steps[rows], bound[1:], 0)
-                near = np.flatnonzero((bound[:-1] + following >= LEAST_SCORE - 1e-6) & ((nth == 0) | (nth + 1 < steps[rows])))
-                starts = edges[rows] + nth * STEP
-                ends = np.minimum(starts + PASSAGE, edges[rows + 1])
-                names, out = part.column("id"), []
-                for k in near:
-                    held = np.unique(terms[starts[k] : ends[k]])
-                    items, scores = index.retrieve(held[held < len(index.terms)])
-                    if not len(items):
-                        continue
-                    grams, _ = shingle_hashes(words[starts[k] : ends[k]], np.array([0, ends[k] - starts[k]]), size)
-                    for item, score in zip(items, scores, strict=True):
-                        shares = [float(np.isin(p, grams).mean()) for p in index.parts[item]]
-                        if min(shares) * 100 >= percent:
-                            out.append((names[int(rows[k])].as_py(), int(index.ids[item]), int(starts[k] - edges[rows[k]]), float(score), *shares))
+                names = part.column("id")
+                out = [(names[row].as_py(), *found) for step, index in indexes for row, *found in _search(index, step, words, edges, size, percent)]
                 if out:
                     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], ["id", "item_id", "word", "score", "question_share", "answer_share"])
@@ -131,8 +145,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
         some = usable.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
         if not some:
             continue
-        index = ItemIndex([r["item_id"] for r in some], [r["text"] for r in some], size)
-        part = texts.mapInArrow(_matches(index, size, percent), "id long, item_id long, word long, score double, question_share double, answer_share double")
+        indexes = indexes_by_step([r["item_id"] for r in some], [r["text"] for r in some], size)
+        part = texts.mapInArrow(_matches(indexes, size, percent), "id long, item_id long, word long, score double, question_share double, answer_share double")
         found = part if found is None else found.union(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], f"`{id_column}` long, item_id long, word long, score double, question_share double, answer_share double")
