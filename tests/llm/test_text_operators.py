@@ -148,6 +148,31 @@ def test_notices_are_found_in_any_case_and_place(spark):
     assert found >= {(k, text) for k, (_, text) in enumerate(NOTICES)} and {d for d, _ in found} == set(range(len(NOTICES)))
 
 
+def test_similar_notices_are_told_apart(spark):
+    gnu = "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version. This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU {1} for more details."
+    two = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    three = "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    known = [
+        ({"GPL-2.0-or-later"}, gnu.format("program", "General Public License", 2)),
+        ({"GPL-3.0-or-later"}, gnu.format("program", "General Public License", 3)),
+        ({"LGPL-2.1-or-later"}, gnu.format("library", "Lesser General Public License", 2.1)),
+        ({"LGPL-3.0-or-later"}, gnu.format("program", "Lesser General Public License", 3)),
+        ({"AGPL-3.0-or-later"}, gnu.format("program", "Affero General Public License", 3)),
+        ({"GPL-2.0"}, "This work is licensed under the GNU General Public License, version 2."),
+        ({"BSD-2-Clause"}, two + end),
+        ({"BSD-3-Clause"}, two + three + end),
+        ({"CC-BY-4.0"}, "Licensed under CC BY 4.0."),
+        ({"CC0-1.0"}, "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+        ({"GPL-2.0-or-later", "LGPL-3.0-or-later"}, gnu.format("program", "General Public License", 2) + " " + gnu.format("library", "Lesser General Public License", 3)),
+    ]
+    texts = [" ".join([*words(k, 40 + 9 * k), text, *words(k + 1, 90)]) for k, (_, text) in enumerate(known)]
+    found = [set() for _ in known]
+    for r in license_notices(frame(spark, texts), notices(spark)).collect():
+        found[r.doc_id].add(r.license)
+    assert found == [names for names, _ in known]
+
+
 def test_languages_of_unseen_texts(spark):
     # Invented vocabularies stand for languages.
     stems = {"aa": ["kalo", "mirat", "sonda"], "bb": ["thwun", "greff", "yoltz"]}

@@ -13,16 +13,49 @@ from pyspark.sql import functions as F
 
 BANDS = 32
 
-#: Names and texts of common licence notices.
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = _BSD + (
+    ": Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_3 = _BSD_2 + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License"
+_GNU = "This work is licensed under the GNU {} License, version {}"
+#: Starts after "This program is", for which some write "This library is" or a name.
+_GNU_LATER = "free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+
+#: Names and texts of common licence notices.  "BSD" is the opening that both BSD licences share.
 NOTICES = (
+    ("AGPL-3.0", _GNU.format("Affero General Public", 3)),
+    ("AGPL-3.0-or-later", _GNU_LATER.format("Affero General Public", 3)),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", _BSD_3),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", _CC.format("Attribution")),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial")),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
+    ("CC-BY-NC-ND-4.0", _CC.format("Attribution-NonCommercial-NoDerivatives")),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-SA-4.0", _CC.format("Attribution-NonCommercial-ShareAlike")),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-ND-4.0", _CC.format("Attribution-NoDerivatives")),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike")),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("GPL-2.0", _GNU.format("General Public", 2)),
+    ("GPL-2.0-or-later", _GNU_LATER.format("General Public", 2)),
+    ("GPL-3.0", _GNU.format("General Public", 3)),
+    ("GPL-3.0-or-later", _GNU_LATER.format("General Public", 3)),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("LGPL-2.0-or-later", _GNU_LATER.format("Library General Public", 2)),
+    ("LGPL-2.1", _GNU.format("Lesser General Public", 2.1)),
+    ("LGPL-2.1-or-later", _GNU_LATER.format("Lesser General Public", 2.1)),
+    ("LGPL-3.0", _GNU.format("Lesser General Public", 3)),
+    ("LGPL-3.0-or-later", _GNU_LATER.format("Lesser General Public", 3)),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -59,12 +92,37 @@ def _bands(grams: str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(F.transform(grams, lambda g: F.xxhash64(g, band))))
 
 
+def _best_of_place(matched: DataFrame) -> DataFrame:
+    """Leave out matches that another one at the same place explains better.
+
+    That is so if the other template has all n-grams that were found of this one, and more of its own
+    were found or, if they are the same, they are a greater share of it.  N-grams count in the stretch
+    of about the template's length that has most of them, so that two notices in one window do not look like a third.
+    """
+    once = matched.select("id", "license", "template", "share", "word", "window", "grams").distinct()
+    hits = F.filter(F.transform("window", lambda g, i: F.when(F.array_contains("grams", g), i + 1)), lambda i: i.isNotNull())
+    length = F.ceil(F.size("grams") * 1.25).cast("int")
+    fullest = F.array_max(F.transform("hits", lambda s: F.struct(F.size(F.filter("hits", lambda i: (i >= s) & (i < s + length))), -s))).getField("col2")
+    spots = _once(_once(once, "hits", hits), "at", -fullest)
+    found = F.array_intersect(F.slice("window", F.col("at"), length), "grams")
+    start = F.col("word") + F.col("at")
+    places = spots.select("id", "license", "template", "share", "word", found.alias("found"), start.alias("start"), (start + length - 1).alias("end"))
+    better = lambda y, x: (
+        (y["start"] <= x["end"]) & (x["start"] <= y["end"]) & (F.size(F.array_except(x["found"], y["found"])) == 0)
+        & ((F.size(y["found"]) > F.size(x["found"])) | (y["share"] > x["share"]))
+    )
+    every = places.groupBy("id").agg(F.collect_list(F.struct("license", "template", "share", "word", "found", "start", "end")).alias("all"))
+    return every.select("id", F.explode(F.filter("all", lambda x: ~F.exists("all", lambda y: better(y, x)))).alias("m")).select("id", "m.license", "m.template", "m.share", "m.word")
+
+
 def license_notices(docs: DataFrame, templates: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """Find licence notices: one row for each document and template text that it holds.
 
     A notice is found if a window of the text holds ``percent`` or more of the template's distinct
     ``size``-word n-grams; case and punctuation do not matter.  Returns the id, ``license``,
     ``template`` (its text), ``share`` (of its n-grams, 0 to 1) and ``word``, where the window starts.
+    Of similar templates that match the same notice, such as versions of one licence, the one that fits best is
+    reported, or all that fit equally well.
 
     ``templates`` (license, text) is a short list: its hashes become literals of the query.  Templates
     with fewer than ``size`` words find nothing.  Null, empty and short texts hold no notice; repeated rows
@@ -85,5 +143,5 @@ def license_notices(docs: DataFrame, templates: DataFrame, id_column: str = "doc
     index = docs.sparkSession.createDataFrame([(t["license"], t["template"], t["length"], t["grams"], k, v) for t in listed for k, v in enumerate(t["bands"])], "license string, template string, length int, grams array<long>, band int, least long")
     share = F.size(F.array_intersect("window", "grams")) / F.size("grams")
     matched = banded.join(F.broadcast(index), ["length", "band", "least"]).withColumn("share", share).where(F.col("share") * 100 >= percent)
-    best = matched.groupBy("id", "license", "template").agg(F.max_by(F.struct("share", F.col("word") - 1), F.struct("share", -F.col("word"))).alias("best"))
+    best = _best_of_place(matched).groupBy("id", "license", "template").agg(F.max_by(F.struct("share", F.col("word") - 1), F.struct("share", -F.col("word"))).alias("best"))
     return best.select(F.col("id").alias(id_column), "license", "template", F.col("best.share").alias("share"), F.col("best.col2").alias("word"))
