@@ -135,6 +135,30 @@ def feature_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def building_path_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from every building to the nearest cycling path, to find homes that the network doesn't reach."""
+    from veloplan.operators.nearest import nearest_path
+
+    layers = prepared_layers(spark, data_dir)
+    keys = ["osm_id", "element_type"]
+    buildings = feature_ops.with_measures(layers["buildings"])
+    return nearest_path(buildings, keys, layers["cycling_paths"], "objectid").withColumnRenamed("nearest_id", "nearest_objectid")
+
+
+def path_noise_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of every cycling path inside noise zones, to find routes that may need alternatives."""
+    from veloplan.operators.overlay import length_inside
+
+    layers = prepared_layers(spark, data_dir)
+    # metres tagged as degrees lie nowhere
+    real = ~F.coalesce(F.exists(F.flatten(F.flatten("lonlat")), lambda v: (F.abs(v["x"]) > 180) | (F.abs(v["y"]) > 90)), F.lit(False))
+    noisy = length_inside(layers["cycling_paths"], "objectid", layers["noise_zones"].where(real))
+    paths = feature_ops.with_measures(layers["cycling_paths"]).select("objectid", "length_m").join(noisy, "objectid", "left")
+    length = F.coalesce("inside_m", F.lit(0.0))
+    return paths.select("objectid", "length_m", length.alias("noisy_length_m"),
+                        F.coalesce(F.try_divide(length, F.col("length_m")), F.lit(0.0)).alias("noisy_share"))
+
+
 def building_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroid of each building in its source lon/lat, null geometries dropped."""
     raw = raw_layers(spark, data_dir, ("buildings",))["buildings"]
@@ -285,6 +309,22 @@ def demand_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return change(scored_cells(spark, data_dir), spark.read.parquet(f"{folder}/scored"))
 
 
+def priority_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contiguous areas of high-demand cells, as districts to invest in."""
+    from veloplan.operators.areas import priority_areas as areas
+
+    return areas(scored_cells(spark, data_dir), "high", RES9)
+
+
+def demand_vs_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand score against measured traffic in the cells where counters stand."""
+    from veloplan.operators.traffic import demand_vs_traffic as compare
+    from veloplan.sources.counters import read_readings
+
+    positions = spark.read.parquet(f"{data_dir}/counter_positions.parquet")
+    return compare(scored_cells(spark, data_dir), positions, read_readings(spark, f"{data_dir}/counter_readings.parquet"), RES9)
+
+
 def demand_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from veloplan.plans.demand import SCORED_COLUMNS
 

@@ -1,8 +1,8 @@
 """Outlier thresholds by the interpolated-percentile rule.
 
 Given per-cell scores (higher = more normal), the cells below the linear
-interpolation c-quantile of all scores are anomalies.  ``percentile`` is
-Spark's exact percentile with linear interpolation between neighbours.
+interpolation c-quantile of all scores are anomalies.  The quantile is exact, and no
+task orders more than one range of the scores.
 """
 
 from __future__ import annotations
@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veloplan.operators.order import OrderedValues
+
 SWEEP_CONTAMINATIONS = (0.05, 0.1, 0.15)
 
 
 def threshold_labels(scores: DataFrame, score_col: str, contamination: float) -> DataFrame:
     """Adds ``threshold``, ``label`` (-1 below it, else 1) and ``rescaled`` scores."""
     s = F.col(score_col)
-    row = scores.agg(
-        F.percentile(s, contamination).alias("t"), F.min(s).alias("lo"), F.max(s).alias("hi")
-    ).first()
-    t, lo, hi = row["t"], row["lo"], row["hi"]
+    t, lo, hi = OrderedValues(scores, s).percentiles([contamination, 0.0, 1.0])
     if t is None:
         return scores.withColumns({"threshold": F.lit(None).cast("double"), "label": F.lit(None).cast("int"),
                                    "rescaled": F.lit(None).cast("double")})
@@ -33,14 +32,14 @@ def threshold_labels(scores: DataFrame, score_col: str, contamination: float) ->
 def counts_by_contamination(scores: DataFrame, score_col: str, levels=SWEEP_CONTAMINATIONS) -> DataFrame:
     """``contamination, threshold, n_anomalies, anomaly_fraction`` for several levels in one pass."""
     s = F.col(score_col)
-    row = scores.agg(F.percentile(s, list(levels)).alias("t"), F.count(s).alias("n")).first()
+    values = OrderedValues(scores, s)
     spark = scores.sparkSession
     schema = "contamination DOUBLE, threshold DOUBLE, n_anomalies BIGINT, anomaly_fraction DOUBLE"
-    if row["n"] == 0:
+    if not values.rows:
         return spark.createDataFrame([], schema)
-    thresholds = [float(t) for t in row["t"]]
+    thresholds = values.percentiles(list(levels))
     counts = scores.agg(*[F.count_if(s < t).alias(f"c{i}") for i, t in enumerate(thresholds)]).first()
-    n = row["n"]
+    n = values.rows
     return spark.createDataFrame(
         [(float(c), thresholds[i], int(counts[f"c{i}"]), counts[f"c{i}"] / n) for i, c in enumerate(levels)], schema
     )

@@ -39,6 +39,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the session's shared folder and read it back.
+
+    Steps that follow survive the loss of any executor and never repeat the work before them.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _REUSE: dict[tuple, str] = {}
 
 
