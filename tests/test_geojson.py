@@ -2,7 +2,10 @@ import json
 import os
 import tempfile
 
-from veloplan.sources.geojson import read_geojson
+from helpers import poly, square
+
+from veloplan.plans.demand import write_normalised_layers
+from veloplan.sources.geojson import read_area_folders, read_geojson, read_greenery_folders, read_layer_folder
 
 
 def test_recursive_feature_collections(spark):
@@ -38,3 +41,39 @@ def test_recursive_feature_collections(spark):
     assert by[("2", None)]["geom"] is None
     assert by[("3", "Point")]["geom"]["polys"][0][0][0]["x"] == 20.5
     assert read_geojson(spark, os.path.join(base, "missing")).count() == 0
+
+
+def _write(folder, name, features):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+        json.dump({"type": "FeatureCollection", "features": features}, f)
+
+
+def _feature(properties, corner=(20.123456789012345, 50.1), side=0.001):
+    ring = [[v["x"], v["y"]] for v in square(*corner, side)]
+    return {"type": "Feature", "properties": properties, "geometry": {"type": "Polygon", "coordinates": [ring]}}
+
+
+def test_layers_from_folders_keep_types_text_and_coordinates(spark, caplog):
+    base = tempfile.mkdtemp(prefix="veloplan-geojson-")
+    noise, green = os.path.join(base, "noise"), os.path.join(base, "green")
+    _write(os.path.join(noise, "road", "2026", "night"), "a.geojson", [
+        _feature({"feature_id": "007", "noise_source": " Droga Łódzka ", "lden_db": 61.3, "source_file": "a"}),
+        {"type": "Feature", "properties": {"feature_id": "8", "db_range": "60-65"}, "geometry": None},
+    ])
+    _write(noise, "b.geojson", [_feature({"feature_id": "007", "crs_epsg": 4326, "other": [1, 2]})])
+    _write(os.path.join(green, "PTLZ"), "c.geojson", [_feature({"lokalny_id": "x-1"})])
+    with caplog.at_level("WARNING"):
+        rows = read_area_folders(spark, noise, green).collect()
+    assert "PTTR" in caplog.text and "PTUT" in caplog.text
+    assert len(rows) == 4
+    first = next(r for r in rows if r.source_file == "a")
+    assert (first.feature_id, first.noise_source, first.lden_db, first.db_range) == ("007", " Droga Łódzka ", 61.3, None)
+    assert first.geom.asDict(recursive=True) == poly(square(20.123456789012345, 50.1, 0.001))
+    assert [r.geom for r in rows if r.feature_id == "8"] == [None]
+    (forest,) = (r for r in rows if r.layer == "greenery")
+    assert (forest.feature_id, forest.greenery_category, forest.noise_source) == ("x-1", "PTLZ", None)
+
+    layers = {"noise_zones": read_layer_folder(spark, "noise_zones", noise), "greenery": read_greenery_folders(spark, green)}
+    normalised = write_normalised_layers(spark, layers, os.path.join(base, "layers"))
+    assert normalised["noise_zones"].count() == 2 and normalised["greenery"].count() == 1 and normalised["streets"].count() == 0

@@ -1,34 +1,28 @@
-"""Model interface: anything with ``fit_predict(points) -> (labels, metrics)``.
+"""Model interface: anything with a name and ``fit_predict(points) -> labels``.
 
-``points`` is ``(cell_id, features ARRAY<DOUBLE>)``; ``labels`` is
-``(cell_id, label, score)`` keyed by cell; ``metrics`` is a one-row frame.
-The three built-in models implement it, and callers may pass their own
-(for example a wrapper around another ``pyspark.ml`` estimator).
+``points`` is ``(cell_id, features ARRAY<DOUBLE>)``; ``labels`` is ``(cell_id, label)``, with a
+``score`` where the model has one.  The three built-in models implement it, and callers may
+pass their own (for example a wrapper around another ``pyspark.ml`` estimator).
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from veloplan.models import hdbscan, iforest, kmeans
-from veloplan.operators import metrics
 
 
 class DemandModel(Protocol):
     name: str
 
-    def fit_predict(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def fit_predict(self, points: DataFrame) -> DataFrame:
         ...
 
 
-def _clustering_metrics(points: DataFrame, labels: DataFrame) -> DataFrame:
-    return metrics.metric_bundle(points.join(labels.select("cell_id", "label"), "cell_id"))
-
-
 @dataclass
 class KMeansSegments:
     k: int
@@ -38,9 +32,8 @@ class KMeansSegments:
     def name(self) -> str:
         return f"KMeans_k{self.k}"
 
-    def fit_predict(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-        labels = kmeans.kmeans_cells(points, self.k, self.seed)
-        return labels, _clustering_metrics(points, labels)
+    def fit_predict(self, points: DataFrame) -> DataFrame:
+        return kmeans.kmeans_cells(points, self.k, self.seed)
 
 
 @dataclass
@@ -51,13 +44,14 @@ class DensityClusters:
     def name(self) -> str:
         return f"HDBSCAN_mcs{self.min_cluster_size}"
 
-    def fit_predict(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-        labels = hdbscan.hdbscan_cells(points, self.min_cluster_size).withColumnRenamed("probability", "score")
-        return labels, _clustering_metrics(points, labels)
+    def fit_predict(self, points: DataFrame) -> DataFrame:
+        return hdbscan.hdbscan_cells(points, self.min_cluster_size).withColumnRenamed("probability", "score")
 
 
 @dataclass
 class OutlierForest:
+    """Labels are 1 and -1, so it is judged by its outliers, not as a clustering."""
+
     contamination: float
     seed: int = 42
 
@@ -65,8 +59,16 @@ class OutlierForest:
     def name(self) -> str:
         return f"IsolationForest_c{self.contamination:g}"
 
-    def fit_predict(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-        labels = iforest.isolation_forest_cells(points, self.contamination, self.seed)
-        m = labels.agg(F.count_if(F.col("label") == -1).cast("int").alias("n_anomalies"),
-                       (F.count_if(F.col("label") == -1) / F.count(F.lit(1))).alias("anomaly_fraction"))
-        return labels, m
+    def fit_predict(self, points: DataFrame) -> DataFrame:
+        return iforest.isolation_forest_cells(points, self.contamination, self.seed)
+
+
+def model_for(name: str | None, seed: int = 42) -> DemandModel | None:
+    """The model named ``HDBSCAN_mcs<m>``, ``KMeans_k<k>`` or ``IsolationForest_c<c>``; None for any other name."""
+    known = re.match(r"^(HDBSCAN_mcs|KMeans_k|IsolationForest_c)([0-9.]+)$", name or "")
+    if known is None:
+        return None
+    kind, setting = known.groups()
+    if kind == "HDBSCAN_mcs":
+        return DensityClusters(int(setting))
+    return KMeansSegments(int(setting), seed) if kind == "KMeans_k" else OutlierForest(float(setting), seed)

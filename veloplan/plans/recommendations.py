@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veloplan.models.registry import model_for
 from veloplan.operators.features import FEATURE_COLUMNS
 from veloplan.operators.recommend import HIGH, tiers
-from veloplan.plans.training import fit_labels
 
 NO_LABEL = -999
 
@@ -19,11 +19,11 @@ NO_LABEL = -999
 def refit_best(points: DataFrame, have_report: bool, best_model: str | None) -> DataFrame:
     """``cell_id, model_name, model_label`` of the named model; -999 for no/unknown model."""
     name = best_model if have_report else "rule_based"
-    labels = fit_labels(points, best_model) if have_report and best_model else None
-    if labels is None:
+    model = model_for(best_model) if have_report else None
+    if model is None:
         return points.select("cell_id", F.lit(name).cast("string").alias("model_name"),
                              F.lit(NO_LABEL).alias("model_label"))
-    return labels.select("cell_id", F.lit(name).alias("model_name"), F.col("label").cast("int").alias("model_label"))
+    return model.fit_predict(points).select("cell_id", F.lit(name).alias("model_name"), F.col("label").cast("int").alias("model_label"))
 
 
 def build_recommendations(scored: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:

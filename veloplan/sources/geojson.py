@@ -10,11 +10,18 @@ task per file); line-delimited features split across tasks like any text.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from veloplan.functions.geometry import GEOMETRY
+from veloplan.sources.layers import GREENERY_CATEGORIES, LAYERS
+
+log = logging.getLogger(__name__)
 
 _GEOM = T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())])
 _FEATURE = T.StructType(
@@ -73,7 +80,7 @@ def _epsg_of(crs_name: Column) -> Column:
 def read_geojson(spark: SparkSession, path: str, line_delimited: bool = False) -> DataFrame:
     """``feature_id, geom, crs_epsg, properties`` of every feature below ``path``.
 
-    A missing folder or no file gives an empty table.
+    A missing folder gives a warning and, like a folder without files, an empty table.
     """
     out_schema = "feature_id STRING, geom " + GEOMETRY.simpleString() + ", crs_epsg INT, properties MAP<STRING,STRING>"
     try:
@@ -88,8 +95,9 @@ def read_geojson(spark: SparkSession, path: str, line_delimited: bool = False) -
                                F.explode("features").alias("f")).select(
                 F.col("f.id").alias("id"), F.col("f.geometry").alias("geometry"),
                 F.col("f.properties").alias("properties"), "crs_name")
-    except Exception as exc:  # missing folder: an empty layer, as for any missing source
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            log.warning("folder %s is missing; using an empty layer", path)
             return spark.createDataFrame([], out_schema)
         raise
     return rows.select(
@@ -98,3 +106,35 @@ def read_geojson(spark: SparkSession, path: str, line_delimited: bool = False) -
         _epsg_of(F.col("crs_name")).alias("crs_epsg"),
         F.col("properties"),
     )
+
+
+def read_layer_folder(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A layer, with its own columns and types, from all GeoJSON files below a folder.
+
+    Properties become the columns of the same name, absent ones null; text is kept as it is.  The CRS is
+    that of the property ``crs_epsg``, else that of the file.
+    """
+    features = read_geojson(spark, path)
+    own = {f.name: F.col("properties")[f.name].cast(f.dataType) for f in LAYERS[name].schema if f.name != "geom"}
+    if "feature_id" in own:
+        own["feature_id"] = F.coalesce(own["feature_id"], F.col("feature_id"))
+    if "crs_epsg" in own:
+        own["crs_epsg"] = F.coalesce(own["crs_epsg"], F.col("crs_epsg"))
+    return features.select(*(own.get(c, F.col(c)).alias(c) for c in LAYERS[name].schema.names))
+
+
+def read_greenery_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The greenery layer from one folder per category; the folder's name is the category."""
+    parts = [read_layer_folder(spark, "greenery", f"{path}/{c}").withColumn("greenery_category", F.lit(c)) for c in GREENERY_CATEGORIES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_area_folders(spark: SparkSession, noise_path: str, greenery_path: str) -> DataFrame:
+    """Noise maps and green areas from their folders in one table, merged by column name.
+
+    ``feature_id`` is the id that a feature has in its own layer; columns that a layer lacks are null.
+    """
+    noise = read_layer_folder(spark, "noise_zones", noise_path).select(F.lit("noise_zones").alias("layer"), "*")
+    greenery = read_greenery_folders(spark, greenery_path).withColumnRenamed("lokalny_id", "feature_id")
+    merged = noise.unionByName(greenery.select(F.lit("greenery").alias("layer"), "*"), allowMissingColumns=True)
+    return merged.select("layer", "source_file", "feature_id", "noise_source", "lden_db", "db_range", "greenery_category", "crs_epsg", "geom")

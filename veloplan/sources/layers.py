@@ -143,28 +143,16 @@ def layer_paths(data_dir: str, names=LAYER_NAMES) -> dict[str, str]:
     return {n: os.path.join(data_dir, f"{n}.parquet") for n in names}
 
 
-def load_layers(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Layer catalog: name -> raw DataFrame; absent names become empty layers."""
+def load_layers(spark: SparkSession, sources: dict[str, str | DataFrame], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Layer catalog: name -> raw DataFrame; absent names become empty layers.
+
+    A source is a path, or a table with the layer's columns, such as one read from folders of GeoJSON files.
+    """
     out = {}
     for name, spec in LAYERS.items():
-        path = paths.get(name)
-        out[name] = read_layer(spark, name, path, fmt) if path else spark.createDataFrame([], spec.schema)
-    return out
-
-
-def load_greenery_by_category(spark: SparkSession, category_paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    """Union of per-category green-area sources, tagging each row with its category."""
-    schema = LAYERS["greenery"].schema
-    parts = []
-    for cat in GREENERY_CATEGORIES:
-        path = category_paths.get(cat)
-        if path is None:
-            continue
-        df = read_table(spark, path, schema, fmt).withColumn("greenery_category", F.lit(cat))
-        parts.append(df)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+        source = sources.get(name)
+        if isinstance(source, str):
+            out[name] = read_layer(spark, name, source, fmt)
+        else:
+            out[name] = spark.createDataFrame([], spec.schema) if source is None else source.select(spec.schema.names)
     return out
