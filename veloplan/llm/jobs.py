@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veloplan.llm.collocations import collocations
 from veloplan.llm.decontaminate import benchmark_leaks
 from veloplan.llm.jaccard import near_duplicates
 from veloplan.llm.language import fit_languages, predict_languages
@@ -12,6 +13,7 @@ from veloplan.llm.licenses import license_notices, notices
 from veloplan.llm.lines import drop_boilerplate
 from veloplan.llm.neighbours import nearest
 from veloplan.llm.packing import default_ranks, load_ranks, pack_documents
+from veloplan.llm.simhash import simhash_duplicates
 from veloplan.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
 
 #: Labelled texts, about, that a classifier is fitted on.
@@ -83,3 +85,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in documents."""
     return license_notices(_table(spark, data_dir, "documents"), notices(spark))
+
+
+def close_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and its group of near copies."""
+    return simhash_duplicates(_table(spark, data_dir, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations(_table(spark, data_dir, "documents"))
