@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from veloplan.operators.components import connected_components
+from veloplan.llm import jaccard
 from veloplan.llm.decontaminate import benchmark_leaks
 from veloplan.llm.jaccard import near_duplicates
 from veloplan.llm.language import fit_languages, predict_languages
@@ -16,6 +16,7 @@ from veloplan.llm.licenses import NOTICES, license_notices, notices
 from veloplan.llm.lines import drop_boilerplate
 from veloplan.llm.packing import default_ranks, encoder, load_ranks, pack_documents, plan_sequences
 from veloplan.llm.toxicity import fit_toxicity, toxicity_scores
+from veloplan.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, id string, n int"  # the last two clash with names used inside
 
@@ -50,6 +51,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == {k: (len(sets[k]), root[k]) for k in range(len(texts))}
 
 
+def test_crowd_of_copies_without_a_common_hub(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "GROUP", 4)  # so that few copies are a crowd
+    monkeypatch.setattr(jaccard, "PAIRS_PER_CLASS", 1)
+    rng, base, texts = random.Random(8), words(3, 100), []
+    for _ in range(120):
+        copy = list(base)
+        for _ in range(3):
+            copy[rng.randrange(100)] = f"w{rng.randrange(5000)}"
+        texts.append(copy)
+    sets = [{tuple(w[i : i + 5]) for i in range(96)} for w in texts]
+    links = [(a, b) for a, b in itertools.combinations(range(120), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    root = list(range(120))
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = dict(near_duplicates(frame(spark, [" ".join(w) for w in texts])).select("doc_id", "component_id").collect())
+    assert 1 < len(set(root)) < 120 and found == dict(enumerate(root))
+
+
 def test_near_duplicates_of_nothing_and_null_ids(spark):
     assert near_duplicates(frame(spark, ["a b"]).limit(0)).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f")], "doc_id long, text string")

@@ -13,7 +13,7 @@ nothing but unshared n-grams there and never meet another.
 4. Classes that share a prefix n-gram are candidates if their sizes, the
    positions of that n-gram and the spread of their members over hash ranges allow
    the similarity (of two sets, the smaller one needs a shorter prefix); each candidate pair is verified once.  Crowds of near copies are
-   joined through hubs first, and only pairs still apart are compared after that.
+   joined through hubs and in random groups first, and only pairs still apart are compared after that.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veloplan.operators.components import connected_components
+from veloplan.operators.components import connected_components, spanning_links
 from veloplan.session import stored
 from veloplan.llm.text import mix, shingle_sets, slices
 
@@ -36,8 +36,10 @@ BUCKET_SHINGLES = 2_000_000
 COMMON_SHARE = 256
 #: Hash ranges whose member counts bound how far two sets can overlap.
 RANGES = 8
-#: Hub steps end when the candidate pairs left are at most so many for each class.
+#: All pairs left are compared once they are at most so many for each class.
 PAIRS_PER_CLASS = 4
+#: Size of the first random groups; classes that meet no more than twice as many others are compared with all of them.
+GROUP = 64
 
 _PACKET = "bucket int, class array<long>, n array<int>, held array<int>, gram array<long>"
 
@@ -182,13 +184,21 @@ def _signatures(percent: int) -> Callable:
     return run
 
 
-def _allowed(percent: int) -> Column:
-    """Length, position and range filters of a candidate pair x, y that meets at a prefix n-gram."""
-    need = F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / (100 + percent))
+def _least_overlap(percent: int) -> Column:
+    return F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / (100 + percent))
+
+
+def _possible(percent: int) -> Column:
+    """Length and range filters of a candidate pair x, y."""
     length = F.lit(100) * F.least("x.n", "y.n") >= F.lit(percent) * F.greatest("x.n", "y.n")
-    position = 1 + F.least("x.rest", "y.rest") >= need  # holds at the first n-gram that two similar sets share
     apart = sum((F.abs(F.col("x.spread")[k] - F.col("y.spread")[k]) for k in range(RANGES)), F.lit(0))
-    return length & position & (F.col("x.shared") + F.col("y.shared") - apart >= 2 * need)
+    return length & (F.col("x.shared") + F.col("y.shared") - apart >= 2 * _least_overlap(percent))
+
+
+def _allowed(percent: int) -> Column:
+    """Length, position and range filters of a candidate pair x, y that meets at a prefix n-gram."""
+    position = 1 + F.least("x.rest", "y.rest") >= _least_overlap(percent)  # holds at the first n-gram that two similar sets share
+    return position & _possible(percent)
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -199,39 +209,66 @@ def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return met.where(F.lit(100) * both >= F.lit(percent) * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
+def _hub_pairs(postings: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each class with the one that stands first at most of its prefix n-grams."""
+    votes = postings.join(tokens, "token").where("root <> hub.root").groupBy("class", F.col("hub.first").alias("hub")).count()
+    return votes.groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
+
+
+def _chance_links(postings: DataFrame, tokens: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within random groups of about ``width`` classes that share their most crowded n-gram."""
+    crowded = postings.join(tokens.select("token", "held"), "token").groupBy("class", "root").agg(F.max(F.struct("held", "token")).alias("at"))
+    group = F.pmod(F.xxhash64("class", F.lit(width), "at.token"), F.ceil(F.col("at.held") / width))
+    dealt = crowded.select("class", "root", F.col("at.token").alias("token"), group.alias("group")).join(classes.select("class", "n", F.size("gram").alias("shared"), "spread", "gram"), "class")
+    met = dealt.alias("x").join(dealt.alias("y"), ["token", "group"]).where("x.class < y.class and x.root <> y.root")
+    both = F.size(F.array_intersect("x.gram", "y.gram"))
+    return met.where(_possible(percent) & (both >= _least_overlap(percent))).select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+
+
 def _linked_classes(classes: DataFrame, percent: int) -> DataFrame | None:
-    """Components (node, root) of the similarity graph of classes, or None if there is no link."""
+    """Components (node, root) of the similarity graph of classes, or None if there is no link.
+
+    Only pairs of classes still apart need a comparison.  Crowds are joined first: through hubs
+    and then, where copies of one text differ too much from any hub, in random groups.  These double
+    in size while they join little, so the pairs left in the end, which are all compared, stay few.
+    """
     entry = classes.select("class", "n", F.size("gram").alias("shared"), "spread", F.posexplode(F.slice("gram", F.lit(1), F.col("prefix"))).alias("i", "token"))
     needed = F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))  # overlap with any set that is not smaller
     postings = stored(entry.select("class", "n", "shared", "spread", "token", (F.col("shared") - F.col("i") - 1).alias("rest"), (F.col("i") <= F.col("shared") - needed).alias("early")), "postings")
-    links, tried, parts = None, None, postings.select(F.col("class").alias("node"), F.col("class").alias("root")).limit(0)
+    parts = postings.select(F.col("class").alias("node"), F.col("class").alias("root")).limit(0)
     number = classes.count()
-    waiting = math.inf
+    linked, tried, waiting, width = False, None, math.inf, 0
     while True:
         open_postings = postings.join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
         held = open_postings.groupBy("token", "root").agg(F.count("*").alias("c"), F.min("class").alias("first"))
-        tokens = held.groupBy("token").agg(((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs"), F.max_by(F.struct("first", "root"), F.struct("c", -F.col("first").cast("decimal(20,0)"))).alias("hub")).where("pairs > 0")
+        tokens = held.groupBy("token").agg(F.sum("c").alias("held"), ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs"), F.max_by(F.struct("first", "root"), F.struct("c", -F.col("first").cast("decimal(20,0)"))).alias("hub")).where("pairs > 0")
         tokens = stored(tokens, "tokens")
-        left = tokens.agg(F.sum("pairs")).first()[0] or 0
+        left, entries = tokens.agg(F.sum("pairs"), F.sum("held")).first()
         if not left:
-            return parts if links is not None else None
-        if last := left <= PAIRS_PER_CLASS * number or left > 0.7 * waiting:
-            near = open_postings.join(tokens.select("token"), "token", "left_semi")
-            smaller = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.class") < F.col("y.class")))
-            pairs = near.where("early").alias("x").join(near.alias("y"), (F.col("x.token") == F.col("y.token")) & smaller & (F.col("x.root") != F.col("y.root")) & _allowed(percent))
-            pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+            return parts if linked else None
+        if left > 0.7 * waiting:
+            width = max(2 * width, GROUP)
+        last = left <= PAIRS_PER_CLASS * number or (width > 0 and left <= 2 * width * entries)
+        if width and not last:
+            found = _chance_links(open_postings, tokens, classes, width, percent)
         else:
-            votes = open_postings.join(tokens, "token").where("root <> hub.root").groupBy("class", F.col("hub.first").alias("hub")).count()
-            pairs = votes.groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = _verified(pairs, classes, percent)
-        links = stored(found if links is None else links.union(found), "verified")
-        parts = connected_components(links)
+            if last:
+                near = open_postings.join(tokens.select("token"), "token", "left_semi")
+                smaller = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.class") < F.col("y.class")))
+                pairs = near.where("early").alias("x").join(near.alias("y"), (F.col("x.token") == F.col("y.token")) & smaller & (F.col("x.root") != F.col("y.root")) & _allowed(percent))
+                pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+            else:
+                pairs = _hub_pairs(open_postings, tokens)
+            if tried is not None:
+                pairs = pairs.join(tried, ["a", "b"], "left_anti")
+            pairs = stored(pairs, "pairs")
+            tried = pairs if tried is None else tried.union(pairs)
+            found = _verified(pairs, classes, percent)
+        links = stored(spanning_links(found), "verified").union(parts.toDF("a", "b"))
+        parts = stored(connected_components(links), "joined")
+        linked = linked or not parts.isEmpty()
         if last:
-            return parts
-        tried = pairs if tried is None else tried.union(pairs)
+            return parts if linked else None
         waiting = left
 
 
