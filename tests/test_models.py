@@ -22,9 +22,10 @@ def blobs(spark, n_per=40, centres=((0, 0), (8, 8), (0, 9)), outliers=0, seed=1)
 
 def test_kmeans_laws(spark):
     pts, truth = blobs(spark)
-    fit = kmeans.fit_best(pts, 3, seed=42, n_starts=3)
-    single = [kmeans._fit_one(kmeans.with_vector(pts).select("vec"), 3, s).cost for s in kmeans.start_seeds(42, 3)]
-    assert fit.cost <= min(single) + 1e-9
+    fit, other = kmeans.fit_all(pts, [(3, 42), (5, 7)], n_starts=3)
+    assert fit.cost <= kmeans.fit_all(pts, [(3, 42)], n_starts=1)[0].cost + 1e-9
+    assert len(other.centres) == 5 and other.cost < fit.cost
+    assert np.allclose(kmeans.fit_all(pts.repartition(7), [(3, 42)], n_starts=3)[0].centres, fit.centres)
     lab = kmeans.label_cells(pts, fit)
     rows = lab.join(pts, "cell_id").collect()
     assert sorted({r["label"] for r in rows}) == [0, 1, 2]
@@ -33,6 +34,7 @@ def test_kmeans_laws(spark):
     centres = np.array([x[y == k].mean(0) for k in range(3)])
     d = np.sqrt(((x[:, None] - centres[None]) ** 2).sum(-1))
     assert np.all(d[np.arange(len(y)), y] <= d.min(1) + 1e-9)
+    assert abs((d.min(1) ** 2).sum() - fit.cost) < 1e-6
     assert np.allclose([r["score"] for r in rows], 1 / (1 + d.min(1)))
     la = spark.createDataFrame([(r["cell_id"], r["label"]) for r in rows], "cell_id STRING, label INT")
     lt = spark.createDataFrame([(f"c{i:04d}", t) for i, t in enumerate(truth)], "cell_id STRING, label INT")
