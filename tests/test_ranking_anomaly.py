@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from veloplan.operators.anomaly import counts_by_contamination
+from veloplan.operators.anomaly import counts_by_contamination, threshold_labels
 from veloplan.operators.ranking import composite_rank
 
 # The nine ranked candidates of a published sweep: model, silhouette, Davies-Bouldin,
@@ -34,3 +35,11 @@ def test_anomaly_counts_golden(spark):
     df = spark.createDataFrame([(float(s),) for s in scores], "s DOUBLE")
     got = {r["contamination"]: r["n_anomalies"] for r in counts_by_contamination(df, "s").collect()}
     assert got == {0.05: 152, 0.1: 304, 0.15: 456}
+
+
+def test_rescaled_scores_and_labels(spark):
+    scores = spark.createDataFrame([(float(v),) for v in (2, 4, 6, 8, 10)], "s double")
+    rows = {r.s: r for r in threshold_labels(scores, "s", 0.3).collect()}
+    assert rows[2.0].threshold == pytest.approx(4.4)
+    assert [rows[v].label for v in (2.0, 4.0, 6.0)] == [-1, -1, 1]
+    assert rows[6.0].rescaled == pytest.approx(4 / (8 + 1e-8)) and rows[2.0].rescaled == 0

@@ -102,3 +102,27 @@ def flags(spark):
 @pytest.mark.parametrize("name", CASES)
 def test_column_expression(flags, name):
     assert flags[name]["is_valid"] == CASES[name][2], flags[name]["reason"]
+
+
+def test_long_rings_equal_the_reference(spark):
+    import random
+
+    rings = []
+    for seed in range(24):
+        rng, n = random.Random(seed), 60 + 10 * seed
+        ring = []
+        for k in range(n):
+            far = 900 * (1 + 0.3 * rng.random()) if k % 40 else 3000
+            ring.append((600_000 + far * math.cos(2 * math.pi * k / n), 300_000 + far * math.sin(2 * math.pi * k / n)))
+        if seed % 3 == 0:
+            ring[n // 2], ring[n // 2 + 2] = ring[n // 2 + 2], ring[n // 2]
+        if seed % 5 == 0:
+            ring[n // 4] = ring[3 * n // 4]  # touches a far vertex
+        rings.append([*ring, ring[0]])
+    circle = [(600_000 + 900 * math.cos(2 * math.pi * k / 5000), 300_000 + 900 * math.sin(2 * math.pi * k / 5000)) for k in range(5000)]
+    rings.append([*circle, circle[0]])
+    rows = [(i, {"type": "Polygon", "polys": [[[{"x": x, "y": y} for x, y in r]]]}) for i, r in enumerate(rings)]
+    df = spark.createDataFrame(rows, f"i int, geom {GEOMETRY.simpleString()}")
+    got = dict(df.select("i", validity(F.col("geom"), ("polygon",))["is_valid"]).collect())
+    assert got == {i: ok("Polygon", [[r]]) for i, r in enumerate(rings[:-1])} | {len(rings) - 1: True}
+    assert len(set(got.values())) == 2

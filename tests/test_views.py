@@ -1,6 +1,6 @@
 import json
 
-from veloplan.operators.views import cell_geojson, feature_histogram, metrics_long
+from veloplan.operators.views import cell_geojson, demand_map_view, feature_histogram, metrics_long
 
 
 def test_histogram_counts_and_edges(spark):
@@ -30,3 +30,13 @@ def test_metric_display(spark):
                                "anomaly_fraction DOUBLE")
     got = {r["metric"]: r["display"] for r in metrics_long(df).collect()}
     assert got["n_clusters"] == "3.000" and got["silhouette"] == "0.062" and got["davies_bouldin"] == "N/A"
+
+
+def test_map_view_filters_by_exact_class(spark):
+    rows = [("r9:1:2", 0.7, "high", "watch"), ("r9:1:3", 0.7, "High", "high-priority"), ("r9:1:4", 0.1, None, "watch")]
+    table = spark.createDataFrame(rows, "cell_id string, demand_score double, demand_priority string, recommendation_tier string")
+    ids = lambda df: sorted(r.cell_id for r in df.collect())
+    assert ids(demand_map_view(table, "demand", "high")) == ["r9:1:2"]
+    assert ids(demand_map_view(table, "recommendation", "watch")) == ["r9:1:2", "r9:1:4"]
+    assert len(ids(demand_map_view(table))) == len(ids(demand_map_view(table.drop("demand_priority"), "demand", "high"))) == 3
+    assert len(demand_map_view(table).first().boundary) == 6

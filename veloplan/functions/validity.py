@@ -13,8 +13,8 @@ A geometry is valid when
 * the parts of a MultiPolygon have disjoint interiors; they may share edges.
 
 Ring orientation does not matter.  The pairwise edge tests are nested
-``exists`` over index sequences; rings in city layers have a handful of
-vertices, so the quadratic test per ring is cheap and stays in the JVM.
+``exists`` over index sequences, in the JVM.  The edges of a ring are compared only
+with those near them, so that long rings cost in proportion to their edges.
 """
 
 from __future__ import annotations
@@ -97,6 +97,42 @@ def _pairs_exist(n: Column, pred) -> Column:
     return (n > 1) & F.exists(idx, lambda i: F.exists(F.filter(idx, lambda j: j > i), lambda j: pred(i, j)))
 
 
+def _near_pairs_exist(segs: Column, pred) -> Column:
+    """exists i < j with pred(i, j) among edges that share a square of about two mean edge lengths.
+
+    Edges that meet share one.  Their number grows with the edges, so a long ring needs no test of all pairs.
+    """
+    def squares(side):
+        slack = side * 1e-6
+
+        def strips(s, i):
+            low, high = F.least(s["ay"], s["by"]) - slack, F.greatest(s["ay"], s["by"]) + slack
+
+            def strip(k):
+                def at(y):
+                    share = F.coalesce(F.try_divide(y - s["ay"], s["by"] - s["ay"]), F.lit(0.0))
+                    return s["ax"] + F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0)) * (s["bx"] - s["ax"])
+
+                ends = [F.when(s["ay"] == s["by"], s[x]).otherwise(at((k + d) * side + e * slack)) for x, d, e in (("ax", 0, -1), ("bx", 1, 1))]
+                across = F.sequence(F.floor((F.least(*ends) - slack) / side), F.floor((F.greatest(*ends) + slack) / side))
+                return F.transform(across, lambda c: F.struct(k.alias("k"), c.alias("c"), i.alias("i")))
+
+            return F.flatten(F.transform(F.sequence(F.floor(low / side), F.floor(high / side)), strip))
+
+        return F.sort_array(F.flatten(F.transform(segs, strips)))
+
+    def pairs(held):
+        same = lambda p, step: (F.get(held, p)["k"] == F.get(held, p + step)["k"]) & (F.get(held, p)["c"] == F.get(held, p + step)["c"])
+        places = F.sequence(F.lit(0), F.size(held) - 1)
+        ends = F.filter(places, lambda p: ~F.coalesce(same(p, 1), F.lit(False)))
+        crowd = let(ends, lambda found: F.array_max(F.transform(found, lambda e, i: e - F.coalesce(F.get(found, i - 1), F.lit(-1)))))
+        return let(crowd, lambda most: F.exists(F.sequence(F.lit(1), most), lambda step: F.exists(
+            places, lambda p: F.coalesce(same(p, step), F.lit(False)) & pred(F.get(held, p)["i"], F.get(held, p + step)["i"]))))
+
+    length = F.aggregate(segs, F.lit(0.0), lambda total, s: total + F.hypot(s["bx"] - s["ax"], s["by"] - s["ay"]))
+    return let(let(2.0 * length / F.size(segs), squares), pairs)
+
+
 def _dedupe(ring: Column) -> Column:
     return F.filter(ring, lambda v, i: (i == 0) | (v != F.get(ring, i - 1)))
 
@@ -132,7 +168,7 @@ def _simple(ring: Column) -> Column:
                 .otherwise(_touch(si, sj))
             )
 
-        return ~_pairs_exist(m, bad)
+        return ~_near_pairs_exist(segs, bad)
 
     return let(_segs(ring), body)
 

@@ -1,7 +1,7 @@
 """Study-area extent: the convex hull of all vertices of the core layers.
 
-The hull is computed distributedly: every partition reduces its vertices to
-their own hull in ``mapInPandas`` (Andrew's monotone chain), and only those
+Vertices that lie well inside the area go first, by column expressions alone.  Then
+every partition reduces those left to their own hull in ``mapInPandas`` (Andrew's monotone chain), and only those
 partial hulls (a few dozen points each) reach the driver, where the hull of
 hulls is exact because the hull of a union equals the hull of the partial
 hulls.
@@ -9,7 +9,9 @@ hulls.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veloplan.functions.geometry import all_vertices
-from veloplan.functions.projection import vertex_to_lonlat
+from veloplan.functions.projection import NUMPY_MATH, PLANE_2180, forward, inverse, vertex_to_lonlat
 from veloplan.sources.layers import CORE_LAYERS, POLYGON_LAYERS
 
+#: Directions in which the farthest vertices are sought before the hull.
+DIRECTIONS = 24
+
 POINT_SCHEMA = T.StructType([T.StructField("lng", T.DoubleType()), T.StructField("lat", T.DoubleType())])
 
 
@@ -57,19 +62,44 @@ def _partition_hull(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(pts, columns=["lng", "lat"])
 
 
+def _inner_margin(corners: np.ndarray) -> float:
+    """Metres by which lines straight in lon/lat, between the corners of a plane polygon, stray from lines straight in the plane."""
+    lng, lat = inverse(corners[:, 0], corners[:, 1], PLANE_2180, NUMPY_MATH)
+    t = np.linspace(0.0, 1.0, 65)[:, None]
+    x, y = forward(lng + t * (np.roll(lng, -1) - lng), lat + t * (np.roll(lat, -1) - lat), PLANE_2180, NUMPY_MATH)
+    step = np.roll(corners, -1, axis=0) - corners
+    off = np.abs((x - corners[:, 0]) * step[:, 1] - (y - corners[:, 1]) * step[:, 0]) / np.hypot(*step.T)
+    return 1.0 + 1.1 * float(off.max())
+
+
+def outer_vertices(vertices: DataFrame) -> DataFrame:
+    """Plane vertices ``(x, y)`` without most of those that lie inside the hull of the others.
+
+    The farthest vertices in fixed directions span a polygon.  What lies well inside it, also when its
+    edges are straight in lon/lat, is no corner of the hull.
+    """
+    x, y = F.col("x"), F.col("y")
+    angles = [2 * math.pi * k / DIRECTIONS for k in range(DIRECTIONS)]
+    finite = vertices.where((F.abs("x") < float("inf")) & (F.abs("y") < float("inf")))
+    farthest = finite.agg(*(F.max_by(F.struct("x", "y"), x * math.cos(a) + y * math.sin(a)) for a in angles)).first()
+    corners = convex_hull(tuple(p) for p in farthest if p is not None)
+    if len(corners) < 3:
+        return finite
+    margin = _inner_margin(np.array(corners))
+    inside = F.lit(True)
+    for (ax, ay), (bx, by) in zip(corners, corners[1:] + corners[:1]):
+        inside &= (y - ay) * (bx - ax) - (x - ax) * (by - ay) > margin * math.hypot(bx - ax, by - ay)
+    return finite.where(~inside)
+
+
 def lonlat_vertices(normalised: dict[str, DataFrame], names: list[str]) -> DataFrame | None:
-    """Every vertex of the named normalised layers, back in lon/lat."""
-    parts = [
-        normalised[n].select(F.explode(all_vertices(F.col("geom"))).alias("v"))
-        for n in names
-    ]
-    if not parts:
+    """The outer vertices of the named normalised layers, back in lon/lat: their hull is that of all vertices."""
+    if not names:
         return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    ll = vertex_to_lonlat(F.col("v"))
-    return out.select(ll["lng"].alias("lng"), ll["lat"].alias("lat"))
+    parts = [normalised[n].select(F.explode(all_vertices(F.col("geom"))).alias("v")) for n in names]
+    outer = outer_vertices(reduce(DataFrame.unionByName, parts).select("v.x", "v.y"))
+    ll = vertex_to_lonlat(F.struct("x", "y"))
+    return outer.select(ll["lng"].alias("lng"), ll["lat"].alias("lat"))
 
 
 def hull_of(points: DataFrame | None) -> list[tuple[float, float]]:

@@ -5,8 +5,7 @@ is noise and is left out of every metric.
 
 * Calinski-Harabasz and Davies-Bouldin need only per-cluster aggregates:
   centroids and sizes from one aggregation, then each point's distance to its
-  own centroid through an equi-join on the label with the small centroid
-  table.
+  own centroid through a join on the label, broadcast while the centroids are few.
 * The exact silhouette needs every pairwise distance.  Points with equal
   vectors and labels are first collapsed to weighted points; the rest are
   hashed into blocks and every block pair is one task that computes its
@@ -27,9 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veloplan.session import stored
+
 N_DIMS = 8
 BLOCK_ROWS = 1024
 ANCHORS = 2000
+#: Points that meet all anchors at a time.
+ANCHOR_ROWS = 256
+#: Cluster centres that are broadcast, at most.
+FEW_CLUSTERS = 10_000
 
 _SUMS_SCHEMA = T.StructType(
     [
@@ -57,14 +62,16 @@ def cluster_stats(points: DataFrame, n: int = N_DIMS) -> DataFrame:
 
 
 def _distance_to_centroid(points: DataFrame, stats: DataFrame, n: int = N_DIMS) -> DataFrame:
-    joined = labelled(points).join(stats, "label")
+    # few centres go to every task, so that no task gets all cells of a large cluster
+    few = stats.limit(FEW_CLUSTERS + 1).count() <= FEW_CLUSTERS
+    joined = labelled(points).join(F.broadcast(stats) if few else stats, "label")
     sq = sum(((F.col("features")[i] - F.col(f"c{i}")) ** 2 for i in range(n)), F.lit(0.0))
     return joined.select("label", F.sqrt(sq).alias("d"), sq.alias("d2"))
 
 
 def calinski_harabasz(points: DataFrame, n: int = N_DIMS) -> DataFrame:
     """``n_clusters, calinski_harabasz`` (1.0 when within-dispersion is 0; null when k < 2)."""
-    stats = cluster_stats(points, n)
+    stats = stored(cluster_stats(points, n), "cluster-centres")
     within = _distance_to_centroid(points, stats, n).agg(F.sum("d2").alias("w"))
     overall = labelled(points).agg(F.count(F.lit(1)).alias("n_pts"),
                                    *[F.avg(d).alias(f"m{i}") for i, d in enumerate(_dims(n))])
@@ -83,7 +90,7 @@ def calinski_harabasz(points: DataFrame, n: int = N_DIMS) -> DataFrame:
 
 def davies_bouldin(points: DataFrame, n: int = N_DIMS) -> DataFrame:
     """``n_clusters, davies_bouldin``; coinciding centroids contribute 0; null when k < 2."""
-    stats = cluster_stats(points, n)
+    stats = stored(cluster_stats(points, n), "cluster-centres")
     scatter = _distance_to_centroid(points, stats, n).groupBy("label").agg(F.avg("d").alias("s_i"))
     rows = stats.join(scatter, "label").collect()
     k = len(rows)
@@ -201,9 +208,7 @@ def silhouette_estimate(points: DataFrame, n_anchors: int = ANCHORS, seed: int =
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a_f, a_id, a_lab = bc.value
         acc: dict = {}
-        for b in batches:
-            if b.empty:
-                continue
+        for b in (batch.iloc[at : at + ANCHOR_ROWS] for batch in batches for at in range(0, len(batch), ANCHOR_ROWS)):
             x = np.stack(b["features"].to_numpy())
             lb = b["label"].to_numpy()
             d = np.sqrt(((a_f[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))

@@ -30,8 +30,7 @@ def tiers(cells: DataFrame, model_name: str | None) -> DataFrame:
     HDBSCAN: high-priority when noise with high demand, or in a top cluster
     (means without noise).  KMeans: in a top cluster (means over all labels)
     and high demand.  IsolationForest: anomaly with high demand.  Otherwise
-    high demand alone.  Then watch from 0.45, else low-priority.  The top
-    set has one entry per cluster at most, so it enters as a literal list.
+    high demand alone.  Then watch from 0.45, else low-priority.
     """
     name = model_name or ""
     score = F.col("demand_score")
@@ -39,8 +38,8 @@ def tiers(cells: DataFrame, model_name: str | None) -> DataFrame:
     label = F.col("label")
     if name.startswith("HDBSCAN") or name.startswith("KMeans"):
         means = cluster_demand_means(cells, include_noise=name.startswith("KMeans"))
-        top = [r["label"] for r in top_clusters(means).select("label").collect()]
-        in_top = label.isin(top) if top else F.lit(False)
+        cells = cells.join(top_clusters(means).select("label", F.lit(True).alias("_top")), "label", "left")
+        in_top = F.coalesce("_top", F.lit(False))
         if name.startswith("HDBSCAN"):
             hot = ((label == -1) & high) | in_top
         else:
