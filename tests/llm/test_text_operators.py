@@ -132,9 +132,9 @@ def test_lines_of_a_part_of_a_site_are_boilerplate(spark):
 
 def test_packing_places_every_token_once(spark):
     ranks = load_ranks(default_ranks())
-    texts = [" ".join(words(k, 1 + 17 * k % 90)) for k in range(60)] + [None, "", " ".join(words(5, 700)), "same", "same"]
+    texts = [" ".join(words(k, 1 + 17 * k % 90)) for k in range(60)] + [None, "", " ".join(words(5, 700)), "same", "same", "end<|endoftext|>"]
     rows = pack_documents(frame(spark, texts), ranks, capacity=128).toPandas()
-    encode = encoder(ranks)
+    encode = encoder(ranks, special=True)
     for doc_id, pieces in rows.sort_values("piece").groupby("doc_id"):
         ids = np.array([*encode(texts[doc_id] or ""), 0], "<u4")
         assert pieces.start.tolist() == np.cumsum([0, *pieces.length[:-1]]).tolist() and pieces.length.sum() == len(ids)
@@ -157,9 +157,12 @@ def test_ids_equal_those_of_the_tokenizer_file(spark):
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encode = encoder(load_ranks(default_ranks()))
-    for text in ["It's  a test,\n\n naïve çédille 123.45!!", "ß" * 50, " \t x", "日本語 text 🙂"]:
+    encode = encoder(load_ranks(default_ranks()), special=True)
+    texts = ["It's  a test,\n\n naïve çédille 123.45!!", "ß" * 50, " \t x", "日本語 text 🙂", "one <|endoftext|>  two<|endoftext|>", "a" + " " * 2_000_000 + "b <|endoftext|>"]
+    for text in texts:
         assert list(encode(text)) == known.encode(text, add_special_tokens=False).ids
+    plain = encoder(load_ranks(default_ranks()))
+    assert all(50256 not in plain(text) for text in texts)
 
 
 def test_notices_are_found_in_any_case_and_place(spark):

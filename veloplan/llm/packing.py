@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +26,50 @@ from veloplan.llm.text import slices
 
 #: How the byte-level BPE vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for the fast encoder, whose pattern search needs stack for each character of it.
+LONG_BLANK = re.compile(r"\s{50000}")
 #: Pieces of one length that are numbered together.
 PIECES_PER_GROUP = 100_000
 
 
-def load_ranks(path: str) -> bytes:
-    """A vocabulary file of token ranks, read where the job starts and sent to its tasks."""
-    with open(path, "rb") as file:
-        return file.read()
+class Vocabulary(NamedTuple):
+    """One byte-level BPE vocabulary in the two forms that tasks need."""
 
+    ranks: bytes
+    definition: str
 
-def encoder(ranks: bytes) -> Callable[[str], list[int]]:
-    """Text to token ids; strings of special tokens in a text are ordinary text."""
+
+def load_ranks(path: str) -> Vocabulary:
+    """A vocabulary, read where the job starts and sent to its tasks.
+
+    ``path`` is a file of token ranks; the tokenizer definition of the same name, ending in .json, stands beside it.
+    """
+    with open(path, "rb") as ranks, open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as definition:
+        return Vocabulary(ranks.read(), definition.read())
+
+
+def encoder(vocabulary: Vocabulary, special: bool = False) -> Callable[[str], list[int]]:
+    """Text to token ids; strings of special tokens in a text get their own ids only if ``special``."""
     import tiktoken
+    from tokenizers import Tokenizer
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    added = {token["content"]: token["id"] for token in json.loads(vocabulary.definition)["added_tokens"]} if special else {}
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    steady = Tokenizer.from_str(vocabulary.definition)
+    steady.encode_special_tokens = not special
+
+    def encode(text: str) -> list[int]:
+        if LONG_BLANK.search(text):
+            return steady.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all", disallowed_special=())
 
-    vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
+    return encode
 
 
-def _pieces(ranks: bytes, capacity: int, separator: int) -> Callable:
+def _pieces(ranks: Vocabulary, capacity: int, separator: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
+        encode = encoder(ranks, special=True)
         for batch in batches:
             for part in slices(batch, "text"):
                 out: list[tuple] = []
@@ -111,10 +137,11 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, lis
     return plan
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text", capacity: int = 2048, separator: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: Vocabulary, id_column: str = "doc_id", text_column: str = "text", capacity: int = 2048, separator: int = 0) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` tokens.
 
-    A document is its token ids and then the id ``separator``.  Longer ones are cut into
+    A document is its token ids and then the id ``separator``; the string of a special token, such as
+    ``<|endoftext|>``, is that one token.  Longer ones are cut into
     pieces of ``capacity`` ids, of which the first may be shorter.  Returns a row per piece:
     the id, ``piece`` (from 0), ``start`` (ids of the document before it), ``length``, ``ids_crc32``
     (of its ids as little-endian unsigned 32-bit integers), ``sequence_id`` and ``offset``, its place in
