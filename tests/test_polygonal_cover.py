@@ -62,3 +62,10 @@ def test_polygon_wider_than_a_thousand_kilometres(spark):
 def test_coordinates_off_the_globe_cover_nothing(spark):
     # made-up plane metres tagged as lon/lat
     assert _cover(spark, [(618000, 288000), (618500, 288000), (618500, 288600), (618000, 288000)]) == set()
+
+
+def test_small_polygon_meets_only_the_cells_at_its_place(spark):
+    box = [(20.6, 50.4), (20.6005, 50.4), (20.6005, 50.4005), (20.6, 50.4)]
+    geom = poly(ring(*box))
+    polys = layer(spark, "greenery", [{"lokalny_id": "1", "geom": geom, "crs_epsg": 4326}]).select("geom.polys").toDF("ll")
+    assert go.cells_near(polys, G).count() <= 1
