@@ -5,7 +5,7 @@ import numpy as np
 from helpers import line, poly, ring, square
 
 from veloplan.functions.geometry import GEOMETRY
-from veloplan.operators.overlay import length_inside
+from veloplan.operators.overlay import _met, length_inside, polygon_bands
 
 
 def _geometries(spark, name, rows):
@@ -73,3 +73,16 @@ def test_lines_that_start_on_edges_or_cross_corners(spark):
 def test_no_polygons(spark):
     paths = _geometries(spark, "id", {1: line((0, 0), (5, 5))})
     assert length_inside(paths, "id", _geometries(spark, "p", {1: poly(square(0, 0, 1))}).limit(0)).count() == 0
+
+
+def test_crowd_of_overlapping_polygons(spark):
+    rng = random.Random(5)
+    polygons = {k: poly(square(rng.uniform(0, 400), rng.uniform(0, 400), rng.choice([20, 90]))) for k in range(60)}
+    paths = {k: line(*[(rng.uniform(0, 500), rng.uniform(0, 500)) for _ in range(3)]) for k in range(8)}
+    got = dict(length_inside(_geometries(spark, "id", paths), "id", _geometries(spark, "p", polygons)).collect())
+    assert all(abs(got.get(k, 0.0) - _sampled(geom, polygons.values())) < 1 for k, geom in paths.items())
+
+
+def test_tile_inside_a_polygon_needs_no_edges(spark):
+    near = polygon_bands(_geometries(spark, "p", {1: poly(square(-10, -10, 700))})).where("band = 0").selectExpr("0L ty", "edges", "explode(array(-1L, 0L, 5L)) tx")
+    assert {(r["tx"], r["whole"], r["edges"] is None) for r in _met(near, 256.0).collect()} == {(-1, False, False), (0, True, True)}
