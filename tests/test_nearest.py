@@ -4,7 +4,8 @@ import random
 from helpers import line
 
 from veloplan.functions.geometry import GEOMETRY
-from veloplan.operators.nearest import nearest_path
+from veloplan.functions.lines import line_segments
+from veloplan.operators.nearest import TILE, nearest_path, tile_side
 
 
 def _distance(p, a, b):
@@ -58,3 +59,11 @@ def test_without_paths_or_points(spark):
     row = nearest_path(df, ["k"], _paths(spark, {1: [[(0, 0), (1, 1)]]}).limit(0), "objectid").first()
     assert row.k == 1 and row.distance_m is None and row.nearest_id is None
     assert nearest_path(df.limit(0), ["k"], _paths(spark, {1: [[(0, 0), (1, 1)]]}), "objectid").count() == 0
+
+
+def test_dense_paths_get_smaller_tiles(spark):
+    rng = random.Random(3)
+    spots = [(rng.uniform(0, 250), rng.uniform(0, 250)) for _ in range(200)]
+    paths = {k: [[(x, y), (x + rng.uniform(-60, 60), y + rng.uniform(-60, 60))]] for k, (x, y) in enumerate(spots)}
+    assert tile_side(line_segments(_paths(spark, paths), "objectid")) < TILE
+    _check(spark, [(rng.uniform(-50, 300), rng.uniform(-50, 300)) for _ in range(60)] + [(5000.0, 100.0)], paths)

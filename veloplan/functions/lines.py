@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veloplan.functions.columns import let
 from veloplan.functions.geometry import _segments
 
 
@@ -18,11 +17,3 @@ def line_segments(paths: DataFrame, *keys: str) -> DataFrame:
     """One row ``(*keys, line, segment, ax, ay, bx, by)`` for each segment of each line."""
     lines = paths.select(*keys, F.posexplode(F.flatten("geom.polys")).alias("line", "vertices"))
     return lines.select(*keys, "line", F.posexplode(_segments(F.col("vertices"))).alias("segment", "s")).select(*keys, "line", "segment", "s.*")
-
-
-def distance_to_segment(x: Column, y: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
-    """Least distance from a point to any point of a segment; equal for segments that are nearest at a shared end."""
-    dx, dy = bx - ax, by - ay
-    along = F.coalesce(F.try_divide((x - ax) * dx + (y - ay) * dy, dx * dx + dy * dy), F.lit(0.0))
-    return let(along, lambda t: F.when(t <= 0, F.hypot(x - ax, y - ay)).when(t >= 1, F.hypot(x - bx, y - by))
-               .otherwise(F.hypot(x - ax - t * dx, y - ay - t * dy)))
