@@ -68,6 +68,22 @@ def test_stream_dedupes_and_resumes(spark):
     assert stream_latest == brute_latest(data)
 
 
+def test_batch_adds_few_files_to_a_date(spark):
+    base = tempfile.mkdtemp(prefix="veloplan-stream-")
+    source, table = os.path.join(base, "src"), os.path.join(base, "tbl")
+    first = rows()[0]
+    data = [(i, *first[1:]) for i in range(4000)]
+    spark.createDataFrame(data, READINGS_SCHEMA).write.parquet(source)
+    parts = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each task held much
+    try:
+        ingest_stream(spark, source, table, os.path.join(base, "ckpt"), files_per_batch=1000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", parts)
+    assert read_readings_table(spark, table).count() == len(data)
+    assert len([f for f in os.listdir(next(e.path for e in os.scandir(table) if e.is_dir())) if f.endswith(".parquet")]) == 1
+
+
 @pytest.mark.parametrize("step", ["store", "append", "latest", "end"])
 def test_batch_cut_off_at_any_step(spark, monkeypatch, step):
     """A first batch that stops after a step and runs again, without the file system's success markers."""

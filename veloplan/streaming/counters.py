@@ -3,11 +3,11 @@
 Snapshot files are read as they arrive with an explicit schema.  Each
 micro-batch (``foreachBatch``):
 
-1. drops repeated deliveries inside the batch (``dropDuplicates`` on
-   ``reading_id``);
-2. drops rows already in the readings table.  Repeated deliveries are exact
+1. drops rows already in the readings table.  Repeated deliveries are exact
    copies, so they share ``fetched_at``; the table is partitioned by fetch
    date and the anti-join reads only the partitions the batch touches;
+2. drops repeated deliveries inside the batch (``dropDuplicates`` on
+   ``reading_id``);
 3. stores those new rows under the batch id (``<table>_batches/<id>``), then
    appends them and folds them into the
    per-counter latest table, written as a new version per batch id.
@@ -97,14 +97,15 @@ def _process_batch(table_dir: str, latest_dir: str | None):
         spark = batch.sparkSession
         stage = f"{table_dir}_batches/{batch_id}"
         if not _table_exists(spark, f"{stage}/{COMMITTED}"):
-            rows = batch.select(*READING_COLUMNS).dropDuplicates(["reading_id"]).withColumn(
-                PARTITION, F.to_date("fetched_at")
-            )
-            _new_rows(spark, rows, table_dir).write.mode("overwrite").parquet(stage)
+            rows = batch.select(*READING_COLUMNS, F.to_date("fetched_at").alias(PARTITION))
+            _new_rows(spark, rows, table_dir).dropDuplicates(["reading_id"]).write.mode("overwrite").parquet(stage)
             _commit(spark, stage)
-        new = spark.read.parquet(stage)
-        # a replay after a partial run appends only what is still missing
-        _new_rows(spark, new, table_dir).write.mode("append").partitionBy(PARTITION).parquet(table_dir)
+            new = missing = spark.read.parquet(stage)
+        else:  # a replay after a partial run appends only what is still missing
+            new = spark.read.parquet(stage)
+            missing = _new_rows(spark, new, table_dir)
+        # the rows of a date meet in few tasks, so that a batch adds few files to each partition
+        missing.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(table_dir)
         if latest_dir is not None:
             versions = [v for v in _latest_versions(spark, latest_dir) if v < batch_id]
             update = latest_per_counter(new.drop(PARTITION))
