@@ -1,10 +1,13 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reference_validity import check_geometry
 from veloplan.functions.geometry import GEOMETRY
+from veloplan.functions.rings import plain_area
 from veloplan.functions.validity import validity
 
 
@@ -126,3 +129,18 @@ def test_long_rings_equal_the_reference(spark):
     got = dict(df.select("i", validity(F.col("geom"), ("polygon",))["is_valid"]).collect())
     assert got == {i: ok("Polygon", [[r]]) for i, r in enumerate(rings[:-1])} | {len(rings) - 1: True}
     assert len(set(got.values())) == 2
+
+
+def test_fast_test_of_short_rings_agrees_with_the_full_one(spark):
+    made_up = np.random.default_rng(3)
+    rings = []
+    for n in (3, 4, 5, 8):
+        for _ in range(40):  # corners on a coarse grid often touch, fold back or repeat
+            corners = made_up.integers(0, 5, (n, 2)).astype(float).tolist()
+            rings.append([*corners, corners[0]])
+    rings += [[[0.0, 0.0], [2.0, 0.0], [2.0, 1.0], [0.0, 1.0], [0.0, 0.0]], [[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0]]]
+    geoms = [({"type": "Polygon", "polys": [[[{"x": x, "y": y} for x, y in ring]]]},) for ring in rings]
+    df = spark.createDataFrame([*geoms, (None,)], T.StructType([T.StructField("geom", GEOMETRY)])).coalesce(1)
+    got = df.select(plain_area("geom").alias("plain"), F.when(F.col("geom").isNotNull(), validity(F.col("geom"))["is_valid"]).alias("valid")).collect()
+    assert all(r.valid for r in got if r.plain)
+    assert sum(r.plain for r in got) > 30 and [r.plain for r in got[-3:]] == [True, False, False]
