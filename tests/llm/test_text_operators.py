@@ -16,6 +16,7 @@ from veloplan.llm.licenses import NOTICES, license_notices, notices
 from veloplan.llm.lines import drop_boilerplate
 from veloplan.llm.packing import default_ranks, encoder, load_ranks, pack_documents, plan_sequences
 from veloplan.llm.toxicity import fit_toxicity, toxicity_scores
+from veloplan.operators import components
 from veloplan.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, id string, n int"  # the last two clash with names used inside
@@ -82,6 +83,14 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {k: 10 for k in range(10, 31)} | {k: 100 for k in range(100, 150)}
 
 
+def test_links_of_many_tasks_need_one_step(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "_star", lambda links, large, star=components._star: steps.append(large) or star(links, large))
+    chain = spark.range(0, 300, numPartitions=30).selectExpr("id a", "id + 1 b").repartition(30)
+    assert {r.root for r in connected_components(chain).collect()} == {0}
+    assert steps == [True, False]
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     items = [" ".join(words(900 + k, 40)) for k in range(30)]
     texts = [" ".join(words(k, 300)) for k in range(20)] + [None, "", items[3], " ".join(words(50, 100)) + " " + items[7] + " " + " ".join(words(51, 500))]

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from veloplan.session import stored
 
+#: Links that meet in one task, on average, before the steps begin.
+LINKS_PER_TASK = 200_000
+
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the links that one task sees, those that join two groups of nodes not yet joined."""
+    """Links of every node that one task sees to the least node that it reaches there."""
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -21,13 +24,12 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return node
 
     for batch in batches:
-        kept = []
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             one, other = root(a), root(b)
             if one != other:
                 parent[max(one, other)] = min(one, other)
-                kept.append((a, b))
-        yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
+    joined = [node for node in parent if parent[node] != node]
+    yield pa.RecordBatch.from_arrays([pa.array(joined, pa.int64()), pa.array([root(n) for n in joined], pa.int64())], ["a", "b"])
 
 
 def spanning_links(links: DataFrame) -> DataFrame:
@@ -35,6 +37,11 @@ def spanning_links(links: DataFrame) -> DataFrame:
     return links.where("a <> b").select("a", "b").mapInArrow(_forest, "a long, b long")
 
 
+def _mark(links: DataFrame) -> tuple:
+    """Number and sum of hashes of the links, to tell whether a step has changed them."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Link every neighbour of a node to the least node around it.
 
@@ -64,10 +71,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links to themselves alone are left out.  Links with a null end are ignored.
     """
     links = stored(spanning_links(links), "links")
-    mark = None
+    # links left by many tasks meet in as few as their number needs, so that small tables need one step
+    links = stored(spanning_links(links.repartition(1 + links.count() // LINKS_PER_TASK)), "links")
+    mark = _mark(links)
     while True:
         links = stored(_star(_star(links, large=True), large=False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _mark(links)
         if now == mark:
             roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
