@@ -3,6 +3,7 @@ import os
 import tempfile
 
 from helpers import poly, square
+from pyspark.sql import functions as F
 
 from veloplan.plans.demand import write_normalised_layers
 from veloplan.sources.geojson import read_area_folders, read_geojson, read_greenery_folders, read_layer_folder
@@ -43,6 +44,25 @@ def test_recursive_feature_collections(spark):
     assert read_geojson(spark, os.path.join(base, "missing")).count() == 0
 
 
+def test_large_file_of_feature_lines_is_split(spark):
+    base = tempfile.mkdtemp(prefix="veloplan-geojson-")
+    lines = [json.dumps({"type": "Feature", "id": str(i), "properties": {"note": 'made up, {"type": "Feature"},'},
+                         "geometry": {"type": "Point", "coordinates": [20.5, i]}}) for i in range(3000)]
+    crs = '"crs": {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::2180"}}'
+    with open(os.path.join(base, "a.geojson"), "w") as f:
+        f.write('{\n"type": "FeatureCollection",\n' + crs + ',\n"features": [\n' + ",\n".join(lines) + "\n]\n}\n")
+    with open(os.path.join(base, "b.geojson"), "w") as f:  # a feature over many lines
+        json.dump({"type": "FeatureCollection", "features": [json.loads(lines[0])]}, f, indent=1)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = read_geojson(spark, base).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.crs_epsg or 0, int(r.feature_id), r.geom.polys[0][0][0].y) for r in rows) == [(0, 0, 0.0), *((2180, i, float(i)) for i in range(3000))]
+    assert len({r.task for r in rows if r.crs_epsg}) > 5
+
+
 def _write(folder, name, features):
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8") as f:

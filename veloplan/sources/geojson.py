@@ -4,8 +4,9 @@ Files are found recursively (``recursiveFileLookup`` + ``*.geojson`` filter)
 and unioned, whatever sub-folder they sit in.  Feature properties differ
 between files, so they are read as a ``MAP<STRING, STRING>``; coordinates are
 kept as raw JSON text and parsed per geometry type into the common nested
-geometry struct.  A FeatureCollection file is a single JSON document (one
-task per file); line-delimited features split across tasks like any text.
+geometry struct.  A FeatureCollection file with each feature on a line of its own, as most
+tools write it, splits across tasks like any text, and so do line-delimited features.  A
+file laid out otherwise is one JSON document for one task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -41,6 +42,8 @@ _COLLECTION = T.StructType(
     ]
 )
 _PAIR = T.ArrayType(T.DoubleType())
+#: Characters of the longest file frame: all that a collection holds besides its features.
+FRAME = 100_000
 
 
 def _vertex(p: Column) -> Column:
@@ -77,6 +80,34 @@ def _epsg_of(crs_name: Column) -> Column:
     ).otherwise(F.when(code != "", code.cast("int")))
 
 
+def _collections(spark: SparkSession, path: str) -> DataFrame:
+    """``crs_name`` and feature ``f`` of all FeatureCollection files below a folder.
+
+    What is left of a file without its feature lines shows its layout: a small collection of no features.
+    """
+    def files(reader) -> DataFrameReader:
+        return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.geojson")
+
+    line = F.trim("value", F.lit(" \t\r,"))
+    alone = line.startswith("{") & line.endswith("}") & (F.from_json(line, "type string")["type"] == "Feature")
+    lines = files(spark.read).text(path).select("value", line.alias("line"), F.coalesce(alone, F.lit(False)).alias("alone"),
+                                                F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+    rest = lines.groupBy("file").agg(F.sum(F.when(~F.col("alone"), F.length("value") + 1).otherwise(0)).alias("rest")).collect()
+    small = [r["file"] for r in rest if r["rest"] <= FRAME]
+    frames = lines.where(~F.col("alone") & F.col("file").isin(small)).select("file", F.struct("block", F.monotonically_increasing_id().alias("i"), "value").alias("at"))
+    frames = frames.groupBy("file").agg(F.array_join(F.sort_array(F.collect_list("at"))["value"], "\n").alias("frame"))
+    frames = frames.select("file", F.from_json("frame", _COLLECTION).alias("c")).where(F.size("c.features") == 0)
+    split = frames.select("file", F.col("c.crs.properties")["name"].alias("crs_name")).collect()
+
+    whole = sorted({r["file"] for r in rest} - {r["file"] for r in split})
+    docs = files(spark.read.schema(_COLLECTION).option("multiLine", "true")).json(path).where(F.col("_metadata.file_path").isin(whole))
+    found = docs.select(F.col("crs.properties")["name"].alias("crs_name"), F.explode("features").alias("f"))
+    if not split:
+        return found
+    named = F.broadcast(spark.createDataFrame(split, "file string, crs_name string"))
+    return lines.where("alone").join(named, "file").select("crs_name", F.from_json("line", _FEATURE).alias("f")).union(found if whole else found.limit(0))
+
+
 def read_geojson(spark: SparkSession, path: str, line_delimited: bool = False) -> DataFrame:
     """``feature_id, geom, crs_epsg, properties`` of every feature below ``path``.
 
@@ -89,10 +120,7 @@ def read_geojson(spark: SparkSession, path: str, line_delimited: bool = False) -
             rows = feats.select(F.col("id"), F.col("geometry"), F.col("properties"),
                                 F.lit(None).cast("string").alias("crs_name"))
         else:
-            docs = (spark.read.schema(_COLLECTION).option("multiLine", "true")
-                    .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.geojson").json(path))
-            rows = docs.select(F.col("crs.properties")["name"].alias("crs_name"),
-                               F.explode("features").alias("f")).select(
+            rows = _collections(spark, path).select(
                 F.col("f.id").alias("id"), F.col("f.geometry").alias("geometry"),
                 F.col("f.properties").alias("properties"), "crs_name")
     except AnalysisException as exc:
