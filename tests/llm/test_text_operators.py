@@ -2,9 +2,11 @@
 
 import itertools
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,17 @@ def test_crowd_of_copies_without_a_common_hub(spark, monkeypatch):
     assert 1 < len(set(root)) < 120 and found == dict(enumerate(root))
 
 
+def test_hashing_a_batch_takes_little_memory():
+    texts = [" ".join(f"w{k * j % 5000}" for j in range(350)) for k in range(4000)]
+    batch = pa.record_batch({"id": range(4000), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in jaccard._profile("id", "text", 5)([batch])) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_duplicates_of_nothing_and_null_ids(spark):
     assert near_duplicates(frame(spark, ["a b"]).limit(0)).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f")], "doc_id long, text string")

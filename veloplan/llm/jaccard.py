@@ -56,7 +56,7 @@ def _profile(id_column: str, text_column: str, size: int) -> Callable:
             for part in slices(batch, text_column):
                 grams, offsets = shingle_sets(part.column(text_column), size)
                 found, counts = np.unique(grams, return_counts=True)
-                often = counts >= max(8, part.num_rows // COMMON_SHARE)
+                often = counts >= max(4, part.num_rows // COMMON_SHARE)
                 found, counts = found[often].view(np.int64), counts[often]
                 first = np.minimum(np.arange(part.num_rows + 1), 1) * len(found)  # the slice's common n-grams ride on its first row
                 yield pa.RecordBatch.from_arrays(

@@ -13,8 +13,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes hashed at a time; bounds the memory of a task at about 40 times this.
-BLOCK_BYTES = 1 << 20
+#: Bytes hashed at a time.
+BLOCK_BYTES = 1 << 17
+#: Bytes of text in one slice of a batch; a task holds about 15 times this at once, beside the batch.
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, dtype=bool)
@@ -142,7 +144,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[keep], np.concatenate([[0], np.cumsum(sizes)])
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with at most ``most`` bytes of text each, or one row."""
     if batch.num_rows == 0:
         return
