@@ -84,6 +84,12 @@ def test_batch_adds_few_files_to_a_date(spark):
     assert len([f for f in os.listdir(next(e.path for e in os.scandir(table) if e.is_dir())) if f.endswith(".parquet")]) == 1
 
 
+def test_batch_is_sorted_once(spark):
+    found = counter_stream._first_delivered(spark, spark.createDataFrame(rows() + rows()[:10], READINGS_SCHEMA), os.path.join(tempfile.mkdtemp(prefix="veloplan-stream-"), "tbl"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert sorted(r["reading_id"] for r in found.collect()) == sorted(r[0] for r in rows())
+
+
 @pytest.mark.parametrize("step", ["store", "append", "latest", "end"])
 def test_batch_cut_off_at_any_step(spark, monkeypatch, step):
     """A first batch that stops after a step and runs again, without the file system's success markers."""

@@ -92,13 +92,21 @@ def _new_rows(spark: SparkSession, rows: DataFrame, table_dir: str) -> DataFrame
     return rows.join(existing, "reading_id", "left_anti")
 
 
+def _first_delivered(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
+    """One row of each reading of a batch that is not yet in the readings table.
+
+    Rows are dealt out by id first, so that they are sorted once, in many tasks, however few files they came in.
+    """
+    rows = batch.select(*READING_COLUMNS, F.to_date("fetched_at").alias(PARTITION)).repartition("reading_id")
+    return _new_rows(spark, rows, table_dir).dropDuplicates(["reading_id"])
+
+
 def _process_batch(table_dir: str, latest_dir: str | None):
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stage = f"{table_dir}_batches/{batch_id}"
         if not _table_exists(spark, f"{stage}/{COMMITTED}"):
-            rows = batch.select(*READING_COLUMNS, F.to_date("fetched_at").alias(PARTITION))
-            _new_rows(spark, rows, table_dir).dropDuplicates(["reading_id"]).write.mode("overwrite").parquet(stage)
+            _first_delivered(spark, batch, table_dir).write.mode("overwrite").parquet(stage)
             _commit(spark, stage)
             new = missing = spark.read.parquet(stage)
         else:  # a replay after a partial run appends only what is still missing
