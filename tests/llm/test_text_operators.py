@@ -73,6 +73,30 @@ def test_crowd_of_copies_without_a_common_hub(spark, monkeypatch):
     assert 1 < len(set(root)) < 120 and found == dict(enumerate(root))
 
 
+def test_near_copies_meet_once(spark, monkeypatch):
+    met, meetings = [], jaccard._meetings
+    monkeypatch.setattr(jaccard, "_meetings", lambda postings, percent: met.append(meetings(postings, percent)) or met[-1])
+    rng, base, texts = random.Random(5), words(4, 150), []
+    for _ in range(60):  # all of them have most rare n-grams in common
+        copy = list(base)
+        for _ in range(3):
+            copy[rng.randrange(150)] = f"w{rng.randrange(5000)}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(jaccard, "PAIRS_PER_CLASS", 10**6)  # so that all pairs are compared at once
+    near_duplicates(frame(spark, texts)).count()
+    rows, pairs = met[0].count(), met[0].distinct().count()
+    assert 1000 < pairs <= 60 * 59 / 2 and rows < 1.1 * pairs
+
+
+def test_each_turn_deals_other_groups(spark):
+    grams = list(range(20))
+    classes = spark.createDataFrame([(k, 20, 6, [3, 3, 3, 3, 2, 2, 2, 2], grams) for k in range(64)], "class long, n int, prefix int, spread array<int>, gram array<long>")
+    postings = jaccard._postings(classes, 75).withColumn("root", F.col("class"))
+    tokens = postings.groupBy("token").agg(F.count("*").alias("held"))
+    one, other = ({(r.a, r.b) for r in jaccard._chance_links(postings, tokens, classes, 8, turn, 75).collect()} for turn in (1, 2))
+    assert one and other and len(one & other) < len(one) / 2
+
+
 def test_hashing_a_batch_takes_little_memory():
     texts = [" ".join(f"w{k * j % 5000}" for j in range(350)) for k in range(4000)]
     batch = pa.record_batch({"id": range(4000), "text": texts})

@@ -40,6 +40,8 @@ RANGES = 8
 PAIRS_PER_CLASS = 4
 #: Size of the first random groups; classes that meet no more than twice as many others are compared with all of them.
 GROUP = 64
+#: Prefix n-grams before one that are kept with it, to tell whether two classes have met already.
+BEFORE = 4
 
 _PACKET = "bucket int, class array<long>, n array<int>, held array<int>, gram array<long>"
 
@@ -215,10 +217,30 @@ def _hub_pairs(postings: DataFrame, tokens: DataFrame) -> DataFrame:
     return votes.groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
 
 
-def _chance_links(postings: DataFrame, tokens: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links within random groups of about ``width`` classes that share their most crowded n-gram."""
+def _postings(classes: DataFrame, percent: int) -> DataFrame:
+    """The prefix n-grams of each class, each with those just before it."""
+    entry = classes.select("class", "n", F.size("gram").alias("shared"), "spread", F.posexplode(F.transform(F.slice("gram", F.lit(1), F.col("prefix")), lambda gram, i: F.struct(
+        gram.alias("token"), F.slice("gram", F.greatest(i - BEFORE, F.lit(0)) + 1, F.least(i, F.lit(BEFORE))).alias("before")))).alias("i", "at"))
+    needed = F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))  # overlap with any set that is not smaller
+    return entry.select("class", "n", "shared", "spread", "at.token", "at.before", (F.col("shared") - F.col("i") - 1).alias("rest"), (F.col("i") <= F.col("shared") - needed).alias("early"))
+
+
+def _meetings(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes of different roots that can link.
+
+    Near copies share most of their prefix.  They count where they meet first, not at each n-gram
+    after that: a common n-gram just before says that they have met.  Few pairs come more than once.
+    """
+    smaller = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.class") < F.col("y.class")))
+    new = ~F.arrays_overlap("x.before", "y.before")
+    met = postings.where("early").alias("x").join(postings.alias("y"), (F.col("x.token") == F.col("y.token")) & smaller & (F.col("x.root") != F.col("y.root")) & new & _allowed(percent))
+    return met.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b"))
+
+
+def _chance_links(postings: DataFrame, tokens: DataFrame, classes: DataFrame, width: int, turn: int, percent: int) -> DataFrame:
+    """Links within random groups of about ``width`` classes that share their most crowded n-gram; each turn deals other groups."""
     crowded = postings.join(tokens.select("token", "held"), "token").groupBy("class", "root").agg(F.max(F.struct("held", "token")).alias("at"))
-    group = F.pmod(F.xxhash64("class", F.lit(width), "at.token"), F.ceil(F.col("at.held") / width))
+    group = F.pmod(F.xxhash64("class", F.lit(turn), "at.token"), F.ceil(F.col("at.held") / width))
     dealt = crowded.select("class", "root", F.col("at.token").alias("token"), group.alias("group")).join(classes.select("class", "n", F.size("gram").alias("shared"), "spread", "gram"), "class")
     met = dealt.alias("x").join(dealt.alias("y"), ["token", "group"]).where("x.class < y.class and x.root <> y.root")
     both = F.size(F.array_intersect("x.gram", "y.gram"))
@@ -232,12 +254,10 @@ def _linked_classes(classes: DataFrame, percent: int) -> DataFrame | None:
     and then, where copies of one text differ too much from any hub, in random groups.  These double
     in size while they join little, so the pairs left in the end, which are all compared, stay few.
     """
-    entry = classes.select("class", "n", F.size("gram").alias("shared"), "spread", F.posexplode(F.slice("gram", F.lit(1), F.col("prefix"))).alias("i", "token"))
-    needed = F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))  # overlap with any set that is not smaller
-    postings = stored(entry.select("class", "n", "shared", "spread", "token", (F.col("shared") - F.col("i") - 1).alias("rest"), (F.col("i") <= F.col("shared") - needed).alias("early")), "postings")
+    postings = stored(_postings(classes, percent), "postings")
     parts = postings.select(F.col("class").alias("node"), F.col("class").alias("root")).limit(0)
     number = classes.count()
-    linked, tried, waiting, width = False, None, math.inf, 0
+    linked, tried, waiting, width, turn = False, None, math.inf, 0, 0
     while True:
         open_postings = postings.join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
         held = open_postings.groupBy("token", "root").agg(F.count("*").alias("c"), F.min("class").alias("first"))
@@ -250,13 +270,11 @@ def _linked_classes(classes: DataFrame, percent: int) -> DataFrame | None:
             width = max(2 * width, GROUP)
         last = left <= PAIRS_PER_CLASS * number or (width > 0 and left <= 2 * width * entries)
         if width and not last:
-            found = _chance_links(open_postings, tokens, classes, width, percent)
+            turn += 1
+            found = _chance_links(open_postings, tokens, classes, width, turn, percent)
         else:
             if last:
-                near = open_postings.join(tokens.select("token"), "token", "left_semi")
-                smaller = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.class") < F.col("y.class")))
-                pairs = near.where("early").alias("x").join(near.alias("y"), (F.col("x.token") == F.col("y.token")) & smaller & (F.col("x.root") != F.col("y.root")) & _allowed(percent))
-                pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+                pairs = _meetings(open_postings.join(tokens.select("token"), "token", "left_semi"), percent).distinct()
             else:
                 pairs = _hub_pairs(open_postings, tokens)
             if tried is not None:
