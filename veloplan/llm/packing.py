@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -56,12 +57,16 @@ def encoder(vocabulary: Vocabulary, special: bool = False) -> Callable[[str], li
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
     added = {token["content"]: token["id"] for token in json.loads(vocabulary.definition)["added_tokens"]} if special else {}
     fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    steady = Tokenizer.from_str(vocabulary.definition)
-    steady.encode_special_tokens = not special
+
+    @cache
+    def steady() -> Tokenizer:  # takes more memory than the fast one, and few texts need it
+        tokenizer = Tokenizer.from_str(vocabulary.definition)
+        tokenizer.encode_special_tokens = not special
+        return tokenizer
 
     def encode(text: str) -> list[int]:
         if LONG_BLANK.search(text):
-            return steady.encode(text, add_special_tokens=False).ids
+            return steady().encode(text, add_special_tokens=False).ids
         return fast.encode(text, allowed_special="all", disallowed_special=())
 
     return encode
